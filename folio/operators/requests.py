@@ -50,6 +50,26 @@ WHERE r.kind = 'book' AND r.book_id IS NOT NULL
 GROUP BY r.book_id
 """
 
+_WHITE_SPACE_CLASS = (
+    r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+)
+
+VALIDATE_SEARCH_REQUESTS_SQL = f"""
+WITH r AS (SELECT DISTINCT request_id, kind, word, book_id, max_rows FROM search_requests)
+SELECT request_id, 'no_word' AS rule FROM r
+  WHERE kind = 'word' AND (word IS NULL OR regexp_full_match(word, '{_WHITE_SPACE_CLASS}*'))
+UNION ALL
+SELECT request_id, 'not_one_token' FROM r
+  WHERE kind = 'word' AND word IS NOT NULL
+    AND NOT regexp_full_match(word, '{_WHITE_SPACE_CLASS}*')
+    AND NOT regexp_full_match({duckdb_lower("word")}, '[\\p{{L}}\\p{{N}}_]+')
+UNION ALL
+SELECT request_id, 'no_book' FROM r WHERE kind = 'book' AND (book_id IS NULL OR book_id = '')
+UNION ALL
+SELECT request_id, 'bad_limit' FROM r WHERE max_rows IS NOT NULL AND max_rows <= 0
+"""
+
 MISSING_BOOKS_SQL = """
 SELECT book_id, count(DISTINCT request_id) AS requests
 FROM search_requests r

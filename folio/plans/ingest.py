@@ -5,10 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.operators.index import build_word_index, order_for_storage
+from folio.operators.index import WORD_INDEX_SQL, build_word_index, order_for_storage
 from folio.sources.store import read_current, write_version
 from folio.sources.tables import INDEX_SCHEMA
 
+# DuckDB statements that state what the ingest jobs return, over tables
+# registered as views under their own names.
+MERGED_INDEX_SQL = f"""
+WITH fresh AS ({WORD_INDEX_SQL})
+SELECT book_id, word, count FROM fresh
+UNION ALL
+SELECT book_id, word, count FROM word_counts
+WHERE book_id NOT IN (SELECT book_id FROM fresh)
+"""
+
+INDEX_BY_WORD_SQL = "SELECT book_id, word, count FROM word_counts"
+
 
 def store_index(index: DataFrame, root: str) -> DataFrame:
     """Store ``index`` at ``root`` as its new current version and read it back.

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from folio.functions.text import duckdb_lower
 from folio.operators import requests as req
 from folio.operators import search, stats
 from folio.operators.index import build_word_index, list_indexed_books, tokenize_corpus
@@ -32,6 +33,98 @@ RESULT_SIZE = 10
 ALL_TERMS_QUERY = "The lantern, river"
 PREFIX_QUERY = "Lan"
 
+# DuckDB statements that state what the searches return, over tables registered
+# as views under their own names, with the parameters above.
+TOP_BOOKS_FOR_WORD_SQL = f"""
+SELECT book_id, word, count FROM word_counts
+WHERE word = {duckdb_lower(repr(SEARCH_WORD))}
+ORDER BY count DESC, book_id LIMIT {RESULT_SIZE}
+"""
+
+TOP_WORDS_OF_BOOK_SQL = f"""
+SELECT word, count FROM word_counts WHERE book_id = '{SEARCH_BOOK}'
+ORDER BY count DESC, word LIMIT {RESULT_SIZE}
+"""
+
+TOP_BOOKS_PER_SEARCHED_WORD_SQL = f"""
+WITH w AS (SELECT DISTINCT {duckdb_lower("word")} AS word FROM search_requests
+           WHERE kind = 'word' AND word IS NOT NULL),
+r AS (SELECT word, CAST(row_number() OVER (PARTITION BY word ORDER BY count DESC, book_id) AS INT)
+             AS rank, book_id, count
+      FROM word_counts WHERE word IN (SELECT word FROM w))
+SELECT word, rank, book_id, count FROM r WHERE rank <= {RESULT_SIZE}
+"""
+
+TOP_WORDS_PER_BOOK_SQL = f"""
+SELECT * FROM (
+  SELECT book_id, CAST(row_number() OVER (PARTITION BY book_id ORDER BY count DESC, word) AS INT)
+         AS rank, word, count FROM word_counts)
+WHERE rank <= {RESULT_SIZE}
+"""
+
+ANSWERS_SQL = f"""
+WITH r AS (SELECT DISTINCT request_id, kind, word, book_id, coalesce(max_rows, 10) AS k
+           FROM search_requests),
+wr AS (SELECT request_id, kind, {duckdb_lower("word")} AS w, k FROM r
+       WHERE kind = 'word' AND word IS NOT NULL AND k > 0),
+wl AS (SELECT word, book_id, count,
+              row_number() OVER (PARTITION BY word ORDER BY count DESC, book_id) AS rank
+       FROM word_counts WHERE word IN (SELECT w FROM wr)),
+br AS (SELECT request_id, kind, book_id AS b, k FROM r
+       WHERE kind = 'book' AND book_id IS NOT NULL AND k > 0),
+bl AS (SELECT book_id, word, count,
+              row_number() OVER (PARTITION BY book_id ORDER BY count DESC, word) AS rank
+       FROM word_counts WHERE book_id IN (SELECT b FROM br))
+SELECT wr.request_id, wr.kind, CAST(wl.rank AS INT) AS rank, wl.book_id, wl.word, wl.count
+FROM wr JOIN wl ON wl.word = wr.w AND wl.rank <= wr.k
+UNION ALL
+SELECT br.request_id, br.kind, CAST(bl.rank AS INT) AS rank, bl.book_id, bl.word, bl.count
+FROM br JOIN bl ON bl.book_id = br.b AND bl.rank <= br.k
+"""
+
+UNANSWERED_SQL = f"""
+WITH r AS (SELECT DISTINCT request_id, kind, word, book_id, max_rows FROM search_requests),
+x AS (
+  SELECT request_id, kind, CASE
+    WHEN max_rows <= 0 THEN 'bad_limit'
+    WHEN kind = 'word' AND word IS NULL THEN 'missing_input'
+    WHEN kind = 'book' AND book_id IS NULL THEN 'missing_input'
+    WHEN kind = 'word' AND NOT EXISTS (
+      SELECT 1 FROM word_counts w WHERE w.word = {duckdb_lower("r.word")}) THEN 'unknown_word'
+    WHEN kind = 'book' AND NOT EXISTS (
+      SELECT 1 FROM word_counts w WHERE w.book_id = r.book_id) THEN 'unknown_book'
+    END AS reason
+  FROM r)
+SELECT request_id, kind, reason FROM x WHERE reason IS NOT NULL
+"""
+
+EXPOSURE_SQL = f"""
+WITH a AS ({ANSWERS_SQL})
+SELECT book_id, count(*) AS appearances, count(*) FILTER (WHERE rank = 1) AS top_hits,
+       count(DISTINCT request_id) AS requests, count(DISTINCT word) AS words
+FROM a WHERE kind = 'word' GROUP BY book_id
+"""
+
+ALL_TERMS_SQL = f"""
+WITH t AS (SELECT DISTINCT unnest(regexp_extract_all({duckdb_lower(repr(ALL_TERMS_QUERY))},
+                                                     '[\\p{{L}}\\p{{N}}_]+')) AS word),
+b AS (SELECT book_id, sum(count)::BIGINT AS score, min(count) AS min_count
+      FROM word_counts WHERE word IN (SELECT word FROM t)
+      GROUP BY book_id HAVING count(DISTINCT word) = (SELECT count(*) FROM t))
+SELECT CAST(row_number() OVER (ORDER BY score DESC, book_id) AS INT) AS rank,
+       book_id, score, min_count
+FROM b ORDER BY score DESC, book_id LIMIT {RESULT_SIZE}
+"""
+
+PREFIX_SQL = f"""
+WITH b AS (SELECT book_id, sum(count)::BIGINT AS total, count(DISTINCT word) AS words
+           FROM word_counts WHERE starts_with(word, {duckdb_lower(repr(PREFIX_QUERY))})
+           GROUP BY book_id)
+SELECT CAST(row_number() OVER (ORDER BY total DESC, book_id) AS INT) AS rank,
+       book_id, total, words
+FROM b ORDER BY total DESC, book_id LIMIT {RESULT_SIZE}
+"""
+
 
 def _corpus(spark: SparkSession, root: str) -> DataFrame:
     return read_book_texts(spark, table_path(root, "book_texts"))
