@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from folio.functions.text import tokens
+from folio.operators import archives as archive_ops
+from folio.operators import links as links_ops
 from folio.operators.index import WORD_INDEX_SQL, build_word_index, order_for_storage
-from folio.sources.store import read_current, write_version
+from folio.sources.store import new_version, read_current, write_version
 from folio.sources.tables import INDEX_SCHEMA
 
+PROGRESS_SCHEMA = T.StructType(
+    [T.StructField("batch", T.LongType()), T.StructField("folder", T.StringType())]
+)
+# Progress step number recorded once the corpus has been staged by batch.
+STAGED = -1
+
 # DuckDB statements that state what the ingest jobs return, over tables
 # registered as views under their own names.
 MERGED_INDEX_SQL = f"""
@@ -85,3 +96,128 @@ def rewrite_by_word(index: DataFrame, root: str) -> DataFrame:
     )
     write_version(ordered, root)
     return read_index(spark, root)
+
+
+def ingest_from_listings(listings: DataFrame, archives: DataFrame, root: str) -> dict:
+    """The whole ingest: listing pages to manifest, downloads to text, text to index.
+
+    Every manifest row contributes its url's current download under its book
+    id, so a link listed twice counts twice.  The current download of a url is
+    its latest row with a status; a status other than 200, or no download at
+    all, contributes nothing (empty text), and an unreadable archive is
+    quarantined.
+
+    Archive texts are tokenized and counted per download inside the tasks that
+    decode them, so only ``(fetch_id, word, count)`` rows are shuffled, never
+    archive bodies or texts.  Each url's count rows are then weighted by the
+    number of manifest rows naming it and summed per ``(book_id, word)``.
+
+    Returns a dict of DataFrames: ``index`` (the stored index, read back),
+    ``pages_without_fetch``, ``links_without_download`` and ``quarantine``.
+    """
+    manifest = links_ops.discover_manifest(listings)
+    per_url = manifest.groupBy("book_url").agg(
+        F.first("book_id").alias("book_id"), F.count(F.lit(1)).alias("links")
+    )
+    decided = archive_ops.deciding_downloads(archives).select(
+        F.col("url").alias("book_url"), "fetch_id", "status"
+    )
+    wanted = per_url.join(decided, "book_url", "left")
+
+    texts = archive_ops.archive_contents(archives)
+    counts = (
+        texts.select("fetch_id", "readable", F.explode_outer(tokens("content")).alias("word"))
+        .groupBy("fetch_id", "readable", "word")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    readable = counts.select("fetch_id", "readable").distinct()
+
+    ok = wanted.where(F.col("status") == 200)
+    index = (
+        ok.join(counts.where(F.col("readable") & F.col("word").isNotNull()), "fetch_id")
+        .groupBy("book_id", "word")
+        .agg(F.sum(F.col("n") * F.col("links")).cast("long").alias("count"))
+    )
+    quarantine = (
+        ok.join(readable, "fetch_id", "left")
+        .where(~F.coalesce(F.col("readable"), F.lit(False)))
+        .select("fetch_id", F.col("book_url").alias("url"), F.lit("unreadable").alias("reason"))
+    )
+    links_without_download = wanted.where(F.col("fetch_id").isNull()).select(
+        "book_url", "book_id", "links"
+    )
+    stored = store_index(index, root)
+    counts.unpersist()
+    return {
+        "index": stored,
+        "pages_without_fetch": links_ops.urls_without_page(listings),
+        "links_without_download": links_without_download,
+        "quarantine": quarantine,
+    }
+
+
+def ingest_in_batches(
+    corpus: DataFrame,
+    root: str,
+    batches: int = 16,
+    stop_after: int | None = None,
+) -> DataFrame | None:
+    """Ingest ``corpus`` batch by batch, with a durable progress record.
+
+    The corpus is first staged once, hash-partitioned by book id into
+    ``batches`` folders, so all rows of a book fall in the same batch and each
+    batch later reads only its own folder.  Each batch's index rows are then
+    written to a folder of their own and only afterwards recorded in
+    ``<root>/_progress``.  A rerun skips recorded batches and redoes a batch that
+    was written but not recorded; that half-finished folder is never read, so
+    no book is counted twice.  When every batch is recorded, their rows are
+    stored as the index at ``<root>/index`` and returned.
+
+    ``stop_after`` ends the run after that many newly finished steps (staging
+    or batches), as a stop would, and returns None.
+    """
+    spark = corpus.sparkSession
+    progress_path = f"{root}/_progress"
+    try:
+        done_rows = spark.read.schema(PROGRESS_SCHEMA).parquet(progress_path).collect()
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
+            raise
+        done_rows = []
+    # The progress record has one row per finished step, so it stays tiny.
+    done: dict[int, str] = {}
+    for row in done_rows:
+        done.setdefault(row["batch"], row["folder"])
+    finished = 0
+
+    def record(step: int, folder: str) -> None:
+        spark.createDataFrame([(step, folder)], PROGRESS_SCHEMA).coalesce(1).write.mode(
+            "append"
+        ).parquet(progress_path)
+        done[step] = folder
+
+    if STAGED not in done:
+        folder = f"{root}/staged/attempt={new_version()}"
+        (
+            corpus.select("book_id", "content")
+            .withColumn("batch", F.pmod(F.xxhash64("book_id"), F.lit(batches)))
+            .repartition("batch", "book_id")
+            .write.partitionBy("batch")
+            .parquet(folder)
+        )
+        record(STAGED, folder)
+        finished += 1
+    staged = spark.read.parquet(done[STAGED])
+    for b in range(batches):
+        if b in done:
+            continue
+        if stop_after is not None and finished >= stop_after:
+            return None
+        folder = f"{root}/batches/batch={b}/attempt={new_version()}"
+        rows = staged.where(F.col("batch") == b).select("book_id", "content")
+        build_word_index(rows).write.parquet(folder)
+        record(b, folder)
+        finished += 1
+    complete = spark.read.schema(INDEX_SCHEMA).parquet(*[done[b] for b in range(batches)])
+    return store_index(complete, f"{root}/index")

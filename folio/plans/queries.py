@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from folio.functions.text import duckdb_lower
+from folio.operators import archives as arch
+from folio.operators import links
 from folio.operators import requests as req
 from folio.operators import search, stats
 from folio.operators.index import build_word_index, list_indexed_books, tokenize_corpus
@@ -19,6 +21,7 @@ from folio.plans import ingest
 from folio.sources.corpus import as_corpus
 from folio.sources.store import work_root
 from folio.sources.tables import (
+    read_archives,
     read_book_texts,
     read_listings,
     read_search_requests,
@@ -32,6 +35,7 @@ SEARCH_BOOK = "1000"
 RESULT_SIZE = 10
 ALL_TERMS_QUERY = "The lantern, river"
 PREFIX_QUERY = "Lan"
+FIRST_BOOKS = 30
 
 # DuckDB statements that state what the searches return, over tables registered
 # as views under their own names, with the parameters above.
@@ -126,6 +130,21 @@ FROM b ORDER BY total DESC, book_id LIMIT {RESULT_SIZE}
 """
 
 
+def _listings(spark: SparkSession, root: str) -> DataFrame:
+    return read_listings(spark, table_path(root, "listings"))
+
+
+def _archives(spark: SparkSession, root: str) -> DataFrame:
+    return read_archives(spark, table_path(root, "archives"))
+
+
+def write_report(df: DataFrame, spark: SparkSession, name: str) -> str:
+    """Write a side report (quarantine, audit, pending list) to a fresh folder."""
+    folder = work_root(spark, name)
+    df.write.parquet(folder)
+    return folder
+
+
 def _corpus(spark: SparkSession, root: str) -> DataFrame:
     return read_book_texts(spark, table_path(root, "book_texts"))
 
@@ -268,3 +287,81 @@ def index_size_per_book(spark: SparkSession, root: str) -> DataFrame:
 
 def words_only_one_book_uses(spark: SparkSession, root: str) -> DataFrame:
     return stats.book_unique_words(_index(spark, root))
+
+
+# --- listings and manifest ------------------------------------------------
+
+
+def links_of_listing_pages(spark: SparkSession, root: str) -> DataFrame:
+    return links.page_links(_listings(spark, root))
+
+
+def manifest_of_listings(spark: SparkSession, root: str) -> DataFrame:
+    listings = _listings(spark, root)
+    write_report(links.urls_without_page(listings), spark, "listing-urls-without-page")
+    return links.discover_manifest(listings)
+
+
+def first_books_of_listings(spark: SparkSession, root: str) -> DataFrame:
+    return links.first_links(links.discover_manifest(_listings(spark, root)), FIRST_BOOKS)
+
+
+def rejected_listing_links(spark: SparkSession, root: str) -> DataFrame:
+    return links.rejected_links(_listings(spark, root))
+
+
+def books_listed_twice(spark: SparkSession, root: str) -> DataFrame:
+    return links.duplicate_book_links(links.discover_manifest(_listings(spark, root)))
+
+
+def failed_listing_fetches(spark: SparkSession, root: str) -> DataFrame:
+    return links.listing_fetch_failures(_listings(spark, root))
+
+
+def listing_crawl_depths(spark: SparkSession, root: str) -> DataFrame:
+    return links.crawl_depths(_listings(spark, root))
+
+
+# --- archives -------------------------------------------------------------
+
+
+def members_of_archives(spark: SparkSession, root: str) -> DataFrame:
+    return arch.archive_members(_archives(spark, root))
+
+
+def corpus_of_archives(spark: SparkSession, root: str) -> DataFrame:
+    corpus, quarantine = arch.extract_corpus(_archives(spark, root))
+    write_report(quarantine, spark, "archive-quarantine")
+    return corpus
+
+
+def decode_losses_of_archives(spark: SparkSession, root: str) -> DataFrame:
+    return arch.archive_decode_losses(_archives(spark, root))
+
+
+def failed_archive_fetches(spark: SparkSession, root: str) -> DataFrame:
+    return arch.archive_fetch_failures(_archives(spark, root))
+
+
+def current_archive_downloads(spark: SparkSession, root: str) -> DataFrame:
+    return arch.current_downloads(_archives(spark, root))
+
+
+def pending_archive_downloads(spark: SparkSession, root: str) -> DataFrame:
+    manifest = links.discover_manifest(_listings(spark, root))
+    pending = arch.pending_downloads(manifest, _archives(spark, root))
+    folder = write_report(pending, spark, "pending-downloads")
+    return spark.read.parquet(folder)
+
+
+def ingest_listings_and_archives(spark: SparkSession, root: str) -> DataFrame:
+    out = ingest.ingest_from_listings(
+        _listings(spark, root), _archives(spark, root), work_root(spark, "index")
+    )
+    for name in ("pages_without_fetch", "links_without_download", "quarantine"):
+        write_report(out[name], spark, name.replace("_", "-"))
+    return out["index"]
+
+
+def ingest_book_texts_resumably(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.ingest_in_batches(_corpus(spark, root), work_root(spark, "batched-ingest"))
