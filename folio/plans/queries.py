@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from folio.functions.text import duckdb_lower
 from folio.operators import archives as arch
 from folio.operators import links
+from folio.operators import quality, search, similarity, stats
 from folio.operators import requests as req
-from folio.operators import search, stats
 from folio.operators.index import build_word_index, list_indexed_books, tokenize_corpus
 from folio.plans import ingest
 from folio.sources.corpus import as_corpus
@@ -36,6 +36,7 @@ RESULT_SIZE = 10
 ALL_TERMS_QUERY = "The lantern, river"
 PREFIX_QUERY = "Lan"
 FIRST_BOOKS = 30
+SIMILARITY = 0.8
 
 # DuckDB statements that state what the searches return, over tables registered
 # as views under their own names, with the parameters above.
@@ -365,3 +366,39 @@ def ingest_listings_and_archives(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_book_texts_resumably(spark: SparkSession, root: str) -> DataFrame:
     return ingest.ingest_in_batches(_corpus(spark, root), work_root(spark, "batched-ingest"))
+
+
+# --- checks and comparisons -----------------------------------------------
+
+
+def check_stored_index(spark: SparkSession, root: str) -> DataFrame:
+    index = read_word_counts(spark, table_path(root, "word_counts"), strict=True)
+    return quality.validate_stored_index(index)
+
+
+def check_book_texts(spark: SparkSession, root: str) -> DataFrame:
+    flagged = quality.validate_corpus(_corpus(spark, root))
+    return spark.read.parquet(write_report(flagged, spark, "corpus-quarantine"))
+
+
+def compare_fresh_and_stored_index(spark: SparkSession, root: str) -> DataFrame:
+    return quality.compare_index_versions(_corpus(spark, root), _index(spark, root))
+
+
+# --- similar books --------------------------------------------------------
+
+
+def similar_book_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return similarity.similar_books(_index(spark, root), SIMILARITY)
+
+
+def minhash_book_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return similarity.minhash_similar_books(_index(spark, root), SIMILARITY)
+
+
+def similar_book_families(spark: SparkSession, root: str) -> DataFrame:
+    return similarity.similar_book_components(_index(spark, root), SIMILARITY)
+
+
+def identical_editions(spark: SparkSession, root: str) -> DataFrame:
+    return similarity.duplicate_editions(_index(spark, root))
