@@ -7,7 +7,7 @@ combined inside each task before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folio.functions.text import tokens
@@ -106,16 +106,15 @@ def book_token_totals(corpus: DataFrame) -> DataFrame:
 def index_rows_per_book(index: DataFrame) -> DataFrame:
     """Per indexed book: rows, summed counts, largest count and share of all rows.
 
-    The share divides by the table's row count, taken as a grand total over
-    the per-book counts with an unpartitioned window sum, which is one extra
-    tiny stage over the per-book rows rather than a second scan of the index.
+    The share divides by the table's row count, a scalar subquery over the
+    per-book rows, so no stage gathers all books into one task.
     """
     per_book = index.groupBy("book_id").agg(
         F.count(F.lit(1)).alias("words"),
         F.sum("count").alias("tokens"),
         F.max("count").alias("max_count"),
     )
-    total = F.sum("words").over(Window.partitionBy())
+    total = per_book.agg(F.sum("words")).scalar()
     return per_book.select(
         "book_id",
         "words",

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from folio.functions.text import duckdb_lower
 from folio.operators import archives as arch
 from folio.operators import links
-from folio.operators import quality, search, similarity, stats
+from folio.operators import approx, quality, search, similarity, stats
 from folio.operators import requests as req
 from folio.operators.index import build_word_index, list_indexed_books, tokenize_corpus
 from folio.plans import ingest
@@ -37,6 +37,7 @@ ALL_TERMS_QUERY = "The lantern, river"
 PREFIX_QUERY = "Lan"
 FIRST_BOOKS = 30
 SIMILARITY = 0.8
+TOP_TERMS = 20
 
 # DuckDB statements that state what the searches return, over tables registered
 # as views under their own names, with the parameters above.
@@ -402,3 +403,26 @@ def similar_book_families(spark: SparkSession, root: str) -> DataFrame:
 
 def identical_editions(spark: SparkSession, root: str) -> DataFrame:
     return similarity.duplicate_editions(_index(spark, root))
+
+
+# --- approximate statistics -----------------------------------------------
+
+
+def estimated_words_per_book(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_words_per_book(_corpus(spark, root))
+
+
+def estimated_books_per_word(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_word_book_frequency(_corpus(spark, root))
+
+
+def estimated_top_search_terms(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_top_search_words(_requests(spark, root), TOP_TERMS)
+
+
+def estimated_book_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_book_length_quantiles(_corpus(spark, root))
+
+
+def estimated_vocabulary_size(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_vocabulary_size(_corpus(spark, root))
