@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from folio.functions.text import id_from_url, is_single_token, tokens
+from folio.functions.text import duckdb_lower, id_from_url, is_single_token, tokens
 from folio.operators.index import WORD_INDEX_SQL, build_word_index
 
 # DuckDB statements that state what the checks return, over tables registered
@@ -25,6 +25,29 @@ UNION ALL
 SELECT w.book_id, w.word, w.count, 'duplicate_key' FROM word_counts w JOIN d USING (book_id, word)
 """
 
+VALIDATE_CORPUS_SQL = f"""
+WITH v AS (SELECT book_id, book_url, content, count(*) AS copies FROM book_texts GROUP BY ALL),
+pb AS (SELECT book_id, count(*) AS variants FROM v GROUP BY book_id),
+r AS (SELECT b.book_id, b.book_url, b.content, v.copies, pb.variants
+      FROM book_texts b
+      JOIN v ON b.book_id = v.book_id AND b.book_url IS NOT DISTINCT FROM v.book_url
+            AND b.content IS NOT DISTINCT FROM v.content
+      JOIN pb ON pb.book_id = b.book_id)
+SELECT book_id, book_url, 'null_content' AS rule FROM r WHERE content IS NULL
+UNION ALL
+SELECT book_id, book_url, 'no_tokens' FROM r
+  WHERE content IS NOT NULL
+    AND len(regexp_extract_all({duckdb_lower("content")}, '[\\p{{L}}\\p{{N}}_]+')) = 0
+UNION ALL
+SELECT book_id, book_url, 'repeated_row' FROM r WHERE copies > 1
+UNION ALL
+SELECT book_id, book_url, 'shared_id' FROM r WHERE variants > 1
+UNION ALL
+SELECT book_id, book_url, 'id_url_mismatch' FROM r
+  WHERE book_url IS NOT NULL
+    AND split_part(string_split(book_url, '/')[-1], '.', 1) <> book_id
+"""
+
 COMPARE_INDEX_VERSIONS_SQL = f"""
 WITH new AS ({WORD_INDEX_SQL}),
 old AS (SELECT book_id, word, count FROM word_counts),
