@@ -98,7 +98,13 @@ def rewrite_by_word(index: DataFrame, root: str) -> DataFrame:
     return read_index(spark, root)
 
 
-def ingest_from_listings(listings: DataFrame, archives: DataFrame, root: str) -> dict:
+def ingest_from_listings(
+    listings: DataFrame,
+    archives: DataFrame,
+    root: str,
+    prefix: str = links_ops.MIRROR_PREFIX,
+    excluded_suffix: str = links_ops.EXCLUDED_SUFFIX,
+) -> dict:
     """The whole ingest: listing pages to manifest, downloads to text, text to index.
 
     Every manifest row contributes its url's current download under its book
@@ -115,7 +121,7 @@ def ingest_from_listings(listings: DataFrame, archives: DataFrame, root: str) ->
     Returns a dict of DataFrames: ``index`` (the stored index, read back),
     ``pages_without_fetch``, ``links_without_download`` and ``quarantine``.
     """
-    manifest = links_ops.discover_manifest(listings)
+    manifest = links_ops.discover_manifest(listings, prefix, excluded_suffix)
     per_url = manifest.groupBy("book_url").agg(
         F.first("book_id").alias("book_id"), F.count(F.lit(1)).alias("links")
     )
