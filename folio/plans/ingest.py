@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from folio.functions.text import tokens
+from folio.functions.text import id_from_url, tokens
 from folio.operators import archives as archive_ops
 from folio.operators import links as links_ops
 from folio.operators.index import WORD_INDEX_SQL, build_word_index, order_for_storage
@@ -227,3 +227,25 @@ def ingest_in_batches(
         finished += 1
     complete = spark.read.schema(INDEX_SCHEMA).parquet(*[done[b] for b in range(batches)])
     return store_index(complete, f"{root}/index")
+
+
+def index_latest_downloads(archives: DataFrame) -> DataFrame:
+    """The index of every url's latest download, summed over urls sharing a book id.
+
+    Each url's latest row with a status decides its text; a status other than
+    200 gives no words and an unreadable archive gives none either.  Texts are
+    counted per download in the decoding tasks, so only count rows shuffle.
+    """
+    decided = archive_ops.deciding_downloads(archives).where(F.col("status") == 200)
+    counts = (
+        archive_ops.archive_contents(archives)
+        .where("readable")
+        .select("fetch_id", F.explode(tokens("content")).alias("word"))
+        .groupBy("fetch_id", "word")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return (
+        counts.join(decided.select("fetch_id", "url"), "fetch_id")
+        .groupBy(id_from_url("url").alias("book_id"), "word")
+        .agg(F.sum("n").cast("long").alias("count"))
+    )
