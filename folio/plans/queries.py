@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from folio.functions.text import duckdb_lower
 from folio.operators import archives as arch
 from folio.operators import links
-from folio.operators import approx, quality, search, similarity, stats
+from folio.operators import approx, ml, quality, search, similarity, stats
 from folio.operators import requests as req
 from folio.operators.index import build_word_index, list_indexed_books, tokenize_corpus
 from folio.plans import ingest
@@ -426,3 +426,19 @@ def estimated_book_length_quantiles(spark: SparkSession, root: str) -> DataFrame
 
 def estimated_vocabulary_size(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_vocabulary_size(_corpus(spark, root))
+
+
+# --- learning -------------------------------------------------------------
+
+
+def book_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return ml.book_kmeans_clusters(_index(spark, root))
+
+
+def book_topic_mixtures(spark: SparkSession, root: str) -> DataFrame:
+    mixtures, _ = ml.book_topics(_index(spark, root))
+    return mixtures
+
+
+def corpus_word_vectors(spark: SparkSession, root: str) -> DataFrame:
+    return ml.word_vectors(_corpus(spark, root))
