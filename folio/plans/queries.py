@@ -442,3 +442,15 @@ def book_topic_mixtures(spark: SparkSession, root: str) -> DataFrame:
 
 def corpus_word_vectors(spark: SparkSession, root: str) -> DataFrame:
     return ml.word_vectors(_corpus(spark, root))
+
+
+# --- added jobs -----------------------------------------------------------
+
+
+def index_of_latest_downloads(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.index_latest_downloads(_archives(spark, root))
+
+
+def words_of_topics(spark: SparkSession, root: str) -> DataFrame:
+    _, topics = ml.book_topics(_index(spark, root))
+    return topics
