@@ -299,38 +299,32 @@ def search_word_prefix(index: DataFrame, prefix: str, k: int = 10) -> DataFrame:
     )
 
 
+def _deletions(w: F.Column) -> F.Column:
+    """Array of the strings made by deleting one code point of ``w``."""
+    return F.transform(
+        F.sequence(F.lit(1), F.length(w)),
+        lambda i: F.concat(F.substring(w, F.lit(1), i - 1), F.substring(w, i + 1, F.lit(1 << 30))),
+    )
+
+
 def _deletion_variants(words: DataFrame, col: str, max_edits: int) -> DataFrame:
     """Each string with up to ``max_edits`` code points deleted, as ``variant``.
 
     Two strings within Levenshtein distance d share a variant made by deleting
     at most d code points from each, so joining on variants finds every
-    candidate pair without comparing all pairs.
+    candidate pair without comparing all pairs.  Each string's variants are
+    built as one distinct array and exploded once, so no shuffle is needed to
+    remove repeats.
     """
     w = F.col(col)
-    variants = F.array(w)
-    if max_edits >= 1:
-        one = F.transform(
-            F.sequence(F.lit(1), F.greatest(F.length(w), F.lit(1))),
-            lambda i: F.concat(F.substring(w, F.lit(1), i - 1), F.substring(w, i + 1, F.lit(1 << 30))),
+    level = F.array(w)
+    variants = level
+    for _ in range(max_edits):
+        level = F.array_distinct(
+            F.flatten(F.transform(level, lambda v: F.when(F.length(v) > 0, _deletions(v)).otherwise(F.array())))
         )
-        variants = F.concat(variants, F.when(F.length(w) > 0, one).otherwise(F.array()))
-    out = words.select("*", F.explode(F.array_distinct(variants)).alias("variant"))
-    if max_edits >= 2:
-        # Deleting twice: delete once more from every one-deletion variant.
-        v = F.col("variant")
-        second = F.transform(
-            F.sequence(F.lit(1), F.greatest(F.length(v), F.lit(1))),
-            lambda i: F.concat(F.substring(v, F.lit(1), i - 1), F.substring(v, i + 1, F.lit(1 << 30))),
-        )
-        out = out.select(
-            *[c for c in words.columns],
-            F.explode(
-                F.array_distinct(
-                    F.concat(F.array(v), F.when(F.length(v) > 0, second).otherwise(F.array()))
-                )
-            ).alias("variant"),
-        )
-    return out.dropDuplicates([*words.columns, "variant"])
+        variants = F.concat(variants, level)
+    return words.select("*", F.explode(F.array_distinct(variants)).alias("variant"))
 
 
 def fuzzy_word_suggestions(
@@ -353,8 +347,16 @@ def fuzzy_word_suggestions(
         .distinct()
         .join(vocab.select(F.col("word").alias("query")), "query", "left_anti")
     )
+    # Only words whose length is within max_distance of some query length can
+    # qualify; the bounds are two scalars over the (small) query table.
+    lengths = queries.agg(F.min(F.length("query")).alias("lo"), F.max(F.length("query")).alias("hi"))
+    lo = lengths.select("lo").scalar()
+    hi = lengths.select("hi").scalar()
+    candidates = vocab.select("word").where(
+        (F.length("word") >= lo - max_distance) & (F.length("word") <= hi + max_distance)
+    )
     qv = _deletion_variants(queries, "query", max_distance)
-    wv = _deletion_variants(vocab.select("word"), "word", max_distance)
+    wv = _deletion_variants(candidates, "word", max_distance)
     pairs = (
         qv.join(wv, "variant")
         .where(F.abs(F.length("query") - F.length("word")) <= max_distance)
