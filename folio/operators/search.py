@@ -377,3 +377,41 @@ def fuzzy_word_suggestions(
         F.col("distance").cast("int").alias("distance"),
         "books",
     )
+
+
+def register_index(index: DataFrame, name: str = "word_counts") -> str:
+    """Name ``index`` as a temporary view so it can be queried with SQL."""
+    index.createOrReplaceTempView(name)
+    return name
+
+
+# SQL of the two searches over a named index view.  The view, the key and the
+# result size are bound as parameters, never spliced into the text, so quotes
+# in a word are only characters and ids are compared as strings.
+WORD_SEARCH_STATEMENT = (
+    "SELECT book_id, word, count FROM IDENTIFIER(:view) "
+    "WHERE word = lower(:word) ORDER BY count DESC, book_id LIMIT :k"
+)
+BOOK_SEARCH_STATEMENT = (
+    "SELECT word, count FROM IDENTIFIER(:view) "
+    "WHERE book_id = :book ORDER BY count DESC, word LIMIT :k"
+)
+
+
+def sql_search_word(spark, view: str, word: str, k: int = 10) -> DataFrame:
+    """The word search as a parameterized SQL statement over the view ``view``."""
+    if word is None:
+        raise ValueError("search word must not be NULL")
+    return spark.sql(WORD_SEARCH_STATEMENT, args={"view": view, "word": word, "k": _check_k(k)})
+
+
+def sql_search_book(spark, view: str, book_id: str, k: int = 10) -> DataFrame:
+    """The book search as a parameterized SQL statement over the view ``view``."""
+    k = _check_k(k)
+    exists = spark.sql(
+        "SELECT 1 FROM IDENTIFIER(:view) WHERE book_id = :book LIMIT 1",
+        args={"view": view, "book": book_id},
+    )
+    if book_id is None or exists.isEmpty():
+        raise UnknownBook(f"book id {book_id!r} is not indexed")
+    return spark.sql(BOOK_SEARCH_STATEMENT, args={"view": view, "book": book_id, "k": k})

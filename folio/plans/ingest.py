@@ -11,7 +11,7 @@ from folio.functions.text import id_from_url, tokens
 from folio.operators import archives as archive_ops
 from folio.operators import links as links_ops
 from folio.operators.index import WORD_INDEX_SQL, build_word_index, order_for_storage
-from folio.sources.store import new_version, read_current, write_version
+from folio.sources.store import checkpoint_root, new_version, read_current, write_version
 from folio.sources.tables import INDEX_SCHEMA
 
 PROGRESS_SCHEMA = T.StructType(
@@ -154,13 +154,16 @@ def ingest_from_listings(
         "book_url", "book_id", "links"
     )
     stored = store_index(index, root)
-    counts.unpersist()
-    return {
-        "index": stored,
+    # The reports are small; checkpoint them while the counts are still cached
+    # so that writing them later does not decode the archives again.
+    checkpoint_root(listings.sparkSession)
+    reports = {
         "pages_without_fetch": links_ops.urls_without_page(listings),
-        "links_without_download": links_without_download,
-        "quarantine": quarantine,
+        "links_without_download": links_without_download.checkpoint(eager=True),
+        "quarantine": quarantine.checkpoint(eager=True),
     }
+    counts.unpersist()
+    return {"index": stored, **reports}
 
 
 def ingest_in_batches(

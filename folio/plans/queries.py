@@ -16,7 +16,12 @@ from folio.operators import archives as arch
 from folio.operators import links
 from folio.operators import approx, ml, quality, search, similarity, stats
 from folio.operators import requests as req
-from folio.operators.index import build_word_index, list_indexed_books, tokenize_corpus
+from folio.operators.index import (
+    WORD_INDEX_SQL,
+    build_word_index,
+    list_indexed_books,
+    tokenize_corpus,
+)
 from folio.plans import ingest
 from folio.sources.corpus import as_corpus
 from folio.sources.store import work_root
@@ -68,6 +73,13 @@ SELECT * FROM (
 WHERE rank <= {RESULT_SIZE}
 """
 
+FRESH_INDEX_WORD_SEARCH_SQL = f"""
+WITH fresh AS ({WORD_INDEX_SQL})
+SELECT book_id, word, count FROM fresh
+WHERE word = {duckdb_lower(repr(SEARCH_WORD))}
+ORDER BY count DESC, book_id LIMIT {RESULT_SIZE}
+"""
+
 ANSWERS_SQL = f"""
 WITH r AS (SELECT DISTINCT request_id, kind, word, book_id, coalesce(max_rows, 10) AS k
            FROM search_requests),
@@ -265,7 +277,8 @@ def requested_book_popularity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def invalid_requests(spark: SparkSession, root: str) -> DataFrame:
-    return req.validate_search_requests(_requests(spark, root))
+    flagged = req.validate_search_requests(_requests(spark, root))
+    return spark.read.parquet(write_report(flagged, spark, "request-quarantine"))
 
 
 # --- statistics -----------------------------------------------------------
@@ -454,3 +467,10 @@ def index_of_latest_downloads(spark: SparkSession, root: str) -> DataFrame:
 def words_of_topics(spark: SparkSession, root: str) -> DataFrame:
     _, topics = ml.book_topics(_index(spark, root))
     return topics
+
+
+def search_stored_index_with_sql(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the corpus to a fresh store, name it as a view, run the word search in SQL."""
+    stored = ingest.ingest_index(_corpus(spark, root), work_root(spark, "index"))
+    view = search.register_index(stored, "stored_word_counts")
+    return search.sql_search_word(spark, view, SEARCH_WORD, RESULT_SIZE)

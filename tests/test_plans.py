@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 import os
+import re
 
 import pytest
 
@@ -31,7 +32,8 @@ def test_index_build_is_native_and_shuffles_once(spark, root):
     corpus = read_book_texts(spark, table_path(root, "book_texts"))
     text = plan(build_word_index(corpus))
     assert not any(node in text for node in PYTHON_NODES)
-    assert text.count("Exchange hashpartitioning") == 1
+    assert len(re.findall(r"^\(\d+\) Exchange$", text, re.M)) == 1
+    assert "hashpartitioning(book_id" in text
     assert "HashAggregate" in text and "partial_count" in text
 
 

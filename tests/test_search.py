@@ -168,3 +168,12 @@ def test_fuzzy_suggestions_match_brute_force(spark, index):
         ranked = sorted((-len(vocab[w]), w) for d, w in cands if d == best)[:3]
         want += [(q, r + 1, w, best, -nb) for r, (nb, w) in enumerate(ranked)]
     assert got == sorted(want)
+
+
+def test_sql_view_searches(spark, index):
+    view = search.register_index(index, "test_word_counts")
+    assert rows(search.sql_search_word(spark, view, "FISH", 2)) == [("1", "fish", 3), ("10", "fish", 2)]
+    assert rows(search.sql_search_word(spark, view, "x' OR '1'='1")) == []
+    assert rows(search.sql_search_book(spark, view, "2", 2)) == [("fish", 2), ("blue", 1)]
+    with pytest.raises(search.UnknownBook):
+        search.sql_search_book(spark, view, "07")
