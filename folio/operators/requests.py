@@ -147,7 +147,9 @@ def missing_books(requests: DataFrame, index: DataFrame) -> DataFrame:
         .groupBy("book_id")
         .agg(F.count_distinct("request_id").alias("requests"))
     )
-    return asked.join(index.select("book_id"), "book_id", "left_anti")
+    # Distinct ids first: partial aggregation shrinks the index side to one row
+    # per book before the join, so a book holding many rows is not one task.
+    return asked.join(index.select("book_id").distinct(), "book_id", "left_anti")
 
 
 def validate_search_requests(requests: DataFrame) -> DataFrame:
