@@ -53,6 +53,11 @@ def tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(lower_text(text), F.lit(TOKEN_PATTERN), 0)
 
 
+def has_token(text: Column | str) -> Column:
+    """True when ``text`` contains at least one token (without building them)."""
+    return lower_text(text).rlike(TOKEN_PATTERN)
+
+
 def is_single_token(word: Column | str) -> Column:
     """True when ``word`` is already lowercase and is exactly one token of itself."""
     w = _col(word)

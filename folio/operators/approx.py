@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folio.functions.text import lower_text, tokens
+from folio.functions.text import lower_text
+from folio.operators.index import explode_tokens
 from folio.operators.requests import dedup_search_requests
 from folio.operators.stats import book_token_totals
 
@@ -36,7 +37,7 @@ def approx_distinct_words_per_book(corpus: DataFrame, lg_k: int = PER_KEY_LG_K)
 
     Every book appears; a book with no tokens gets exactly 0.
     """
-    occurrences = corpus.select("book_id", F.explode_outer(tokens("content")).alias("word"))
+    occurrences = explode_tokens(corpus, ["book_id"], keep_empty=True)
     return occurrences.groupBy("book_id").agg(
         F.coalesce(_hll("word", lg_k), F.lit(0.0)).alias("est_words")
     )
@@ -44,13 +45,13 @@ def approx_distinct_words_per_book(corpus: DataFrame, lg_k: int = PER_KEY_LG_K)
 
 def approx_word_book_frequency(corpus: DataFrame, lg_k: int = PER_KEY_LG_K) -> DataFrame:
     """Per corpus token, the estimated number of distinct books containing it."""
-    occurrences = corpus.select("book_id", F.explode(tokens("content")).alias("word"))
+    occurrences = explode_tokens(corpus, ["book_id"])
     return occurrences.groupBy("word").agg(_hll("book_id", lg_k).alias("est_books"))
 
 
 def approx_vocabulary_size(corpus: DataFrame, lg_k: int = GLOBAL_LG_K) -> DataFrame:
     """The estimated number of distinct tokens of the whole corpus, as one row."""
-    occurrences = corpus.select(F.explode(tokens("content")).alias("word"))
+    occurrences = explode_tokens(corpus, [])
     return occurrences.agg(F.coalesce(_hll("word", lg_k), F.lit(0.0)).alias("est_words"))
 
 

@@ -39,15 +39,30 @@ INDEX_OF_LISTING_HTML_SQL = (
 )
 
 
+def explode_tokens(
+    df: DataFrame, keep: list[str], text_col: str = "content", keep_empty: bool = False
+) -> DataFrame:
+    """``keep`` columns plus one ``word`` row per token of ``text_col``.
+
+    Texts are cut into lines before tokenizing: a newline never lies inside a
+    token, so the tokens are the same, and a very long text never becomes one
+    array holding all its tokens.  With ``keep_empty`` a row whose text has no
+    tokens (or is NULL) still gives rows, with a NULL word.
+    """
+    explode = F.explode_outer if keep_empty else F.explode
+    lines = df.select(*keep, explode(F.split(text_col, "\n")).alias("_line"))
+    return lines.select(*keep, explode(tokens("_line")).alias("word"))
+
+
 def tokenize_corpus(corpus: DataFrame) -> DataFrame:
     """One row ``(book_id, word)`` per token occurrence of every corpus row.
 
     Repeated rows give their tokens again; NULL or token-free content gives no
-    rows (``explode``, not ``explode_outer``).
+    rows (``explode``, not ``explode_outer``).  Texts are cut into lines before
+    tokenizing: a newline never lies inside a token, so the tokens are the
+    same, and a very long book never becomes one array holding all its tokens.
     """
-    return corpus.select(
-        F.col("book_id"), F.explode(tokens("content")).alias("word")
-    )
+    return explode_tokens(corpus, ["book_id"])
 
 
 def build_word_index(corpus: DataFrame) -> DataFrame:

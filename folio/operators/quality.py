@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from folio.functions.text import duckdb_lower, id_from_url, is_single_token, tokens
+from folio.functions.text import duckdb_lower, has_token, id_from_url, is_single_token
 from folio.operators.index import WORD_INDEX_SQL, build_word_index
 
 # DuckDB statements that state what the checks return, over tables registered
@@ -112,7 +112,7 @@ def validate_corpus(corpus: DataFrame) -> DataFrame:
         "book_url",
         F.sha2(F.col("content"), 256).alias("digest"),
         F.col("content").isNull().alias("null_content"),
-        (F.col("content").isNotNull() & (F.size(tokens("content")) == 0)).alias("no_tokens"),
+        (F.col("content").isNotNull() & ~has_token("content")).alias("no_tokens"),
     )
     variants = rows.groupBy("book_id", "book_url", "digest").agg(
         F.count(F.lit(1)).alias("copies"),

@@ -98,8 +98,9 @@ def book_token_stats(corpus: DataFrame) -> DataFrame:
 
 def book_token_totals(corpus: DataFrame) -> DataFrame:
     """Per corpus book id: its number of tokens (0 for a book without any)."""
-    return corpus.groupBy("book_id").agg(
-        F.sum(F.coalesce(F.size(tokens("content")), F.lit(0))).cast("long").alias("tokens")
+    lines = corpus.select("book_id", F.explode_outer(F.split("content", "\n")).alias("line"))
+    return lines.groupBy("book_id").agg(
+        F.sum(F.coalesce(F.size(tokens("line")), F.lit(0))).cast("long").alias("tokens")
     )
 
 

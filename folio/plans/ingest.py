@@ -7,10 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from folio.functions.text import id_from_url, tokens
+from folio.functions.text import id_from_url
 from folio.operators import archives as archive_ops
 from folio.operators import links as links_ops
-from folio.operators.index import WORD_INDEX_SQL, build_word_index, order_for_storage
+from folio.operators.index import (
+    WORD_INDEX_SQL,
+    build_word_index,
+    explode_tokens,
+    order_for_storage,
+)
 from folio.sources.store import checkpoint_root, new_version, read_current, write_version
 from folio.sources.tables import INDEX_SCHEMA
 
@@ -132,7 +137,7 @@ def ingest_from_listings(
 
     texts = archive_ops.archive_contents(archives)
     counts = (
-        texts.select("fetch_id", "readable", F.explode_outer(tokens("content")).alias("word"))
+        explode_tokens(texts, ["fetch_id", "readable"], keep_empty=True)
         .groupBy("fetch_id", "readable", "word")
         .agg(F.count(F.lit(1)).alias("n"))
         .persist(StorageLevel.MEMORY_AND_DISK)
@@ -243,7 +248,7 @@ def index_latest_downloads(archives: DataFrame) -> DataFrame:
     counts = (
         archive_ops.archive_contents(archives)
         .where("readable")
-        .select("fetch_id", F.explode(tokens("content")).alias("word"))
+        .transform(lambda df: explode_tokens(df, ["fetch_id"]))
         .groupBy("fetch_id", "word")
         .agg(F.count(F.lit(1)).alias("n"))
     )
