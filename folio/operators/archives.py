@@ -49,8 +49,10 @@ READABLE_SCHEMA = T.StructType(
     ]
 )
 
-# Rows per Arrow batch handed back to Spark; archives are large values.
+# Output Arrow batches are flushed at this many rows or bytes, whichever comes
+# first, so a task holds only a few archives' texts at a time.
 _OUT_BATCH = 64
+_OUT_BYTES = 32 << 20
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes | None]]:
@@ -85,6 +87,7 @@ def _entries_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _content_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     cols: dict[str, list] = {"fetch_id": [], "readable": [], "content": []}
+    held = 0
     for fid, body in _rows(batches):
         try:
             text = zip_helpers.archive_text(zip_helpers.read_entries(body))
@@ -94,9 +97,11 @@ def _content_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         cols["fetch_id"].append(fid)
         cols["readable"].append(readable)
         cols["content"].append(text)
-        if len(cols["fetch_id"]) >= _OUT_BATCH:
+        held += len(text or "")
+        if len(cols["fetch_id"]) >= _OUT_BATCH or held >= _OUT_BYTES:
             yield pa.RecordBatch.from_pydict(cols, schema=_arrow(CONTENT_SCHEMA))
             cols = {k: [] for k in cols}
+            held = 0
     if cols["fetch_id"]:
         yield pa.RecordBatch.from_pydict(cols, schema=_arrow(CONTENT_SCHEMA))
 
@@ -156,7 +161,7 @@ def archive_decode_losses(archives: DataFrame) -> DataFrame:
 
 
 def archive_readability(archives: DataFrame) -> DataFrame:
-    """``(fetch_id, usable, reason)`` for every download.
+    """``(fetch_id, url, status, fetched_at, usable, reason)`` for every download.
 
     Usable means status 200 and a readable ZIP body.  Otherwise ``reason`` is
     ``network`` (NULL status), ``http_status`` (another status) or

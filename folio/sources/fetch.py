@@ -52,6 +52,9 @@ _ARROW_SCHEMA = pa.schema(
     ]
 )
 
+_OUT_ROWS = 64
+_OUT_BYTES = 32 << 20
+
 # A fetcher takes (url, attempt number from 0) and returns (status, body);
 # it raises OSError (or a subclass) for network failures.
 Fetcher = Callable[[str, int], tuple[int, bytes | None]]
@@ -106,16 +109,30 @@ def fetch_urls(
     if partitions:
         rows = rows.repartition(partitions)
 
+    def emit(out: list[tuple]) -> pa.RecordBatch:
+        cols = list(zip(*out))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, type=f.type) for c, f in zip(cols, _ARROW_SCHEMA)],
+            schema=_ARROW_SCHEMA,
+        )
+
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Attempts are handed back in small batches (by rows and by body
+        # bytes), so a task never holds many downloaded bodies at once.
+        out: list[tuple] = []
+        held = 0
         for batch in batches:
-            out = [a for u in batch.column("url").to_pylist() if u is not None
-                   for a in _attempts(u, fetch, retries, backoff)]
-            if out:
-                cols = list(zip(*out))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, type=f.type) for c, f in zip(cols, _ARROW_SCHEMA)],
-                    schema=_ARROW_SCHEMA,
-                )
+            for url in batch.column("url").to_pylist():
+                if url is None:
+                    continue
+                for attempt in _attempts(url, fetch, retries, backoff):
+                    out.append(attempt)
+                    held += len(attempt[4] or b"")
+                    if len(out) >= _OUT_ROWS or held >= _OUT_BYTES:
+                        yield emit(out)
+                        out, held = [], 0
+        if out:
+            yield emit(out)
 
     return rows.mapInArrow(task, ATTEMPT_SCHEMA)
 
