@@ -45,6 +45,9 @@ CONTENT_SCHEMA = T.StructType(
 READABLE_SCHEMA = T.StructType(
     [
         T.StructField("fetch_id", T.LongType()),
+        T.StructField("url", T.StringType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("fetched_at", T.TimestampNTZType()),
         T.StructField("readable", T.BooleanType()),
     ]
 )
@@ -107,17 +110,30 @@ def _content_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _readable_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ids, flags = [], []
-    for fid, body in _rows(batches):
-        try:
-            zip_helpers.read_entries(body)
-            flags.append(True)
-        except zip_helpers.Unreadable:
-            flags.append(False)
-        ids.append(fid)
-    if ids:
-        yield pa.RecordBatch.from_pydict(
-            {"fetch_id": ids, "readable": flags}, schema=_arrow(READABLE_SCHEMA)
+    # Every download passes through with its light columns; only status-200
+    # bodies are opened.  No body is handed back, so nothing large leaves.
+    for batch in batches:
+        status = batch.column("status").to_pylist()
+        bodies = batch.column("body")
+        flags = []
+        for i, code in enumerate(status):
+            if code != 200:
+                flags.append(None)
+                continue
+            try:
+                zip_helpers.read_entries(bodies[i].as_py())
+                flags.append(True)
+            except zip_helpers.Unreadable:
+                flags.append(False)
+        yield pa.RecordBatch.from_arrays(
+            [
+                batch.column("fetch_id"),
+                batch.column("url").cast(pa.large_string()),
+                batch.column("status"),
+                batch.column("fetched_at"),
+                pa.array(flags, type=pa.bool_()),
+            ],
+            schema=_arrow(READABLE_SCHEMA),
         )
 
 
@@ -127,6 +143,7 @@ def _arrow(schema: T.StructType) -> pa.Schema:
         "int": pa.int32(),
         "string": pa.large_string(),
         "boolean": pa.bool_(),
+        "timestamp_ntz": pa.timestamp("us"),
     }
     return pa.schema([pa.field(f.name, kinds[f.dataType.simpleString()]) for f in schema.fields])
 
@@ -167,13 +184,8 @@ def archive_readability(archives: DataFrame) -> DataFrame:
     ``network`` (NULL status), ``http_status`` (another status) or
     ``unreadable`` (status 200 with a NULL or unreadable body).
     """
-    checked = (
-        archives.where(_ok_status() & F.col("body").isNotNull())
-        .select("fetch_id", "body")
-        .mapInArrow(_readable_task, READABLE_SCHEMA)
-    )
-    rows = archives.select("fetch_id", "url", "status", "fetched_at").join(
-        checked, "fetch_id", "left"
+    rows = archives.select("fetch_id", "url", "status", "fetched_at", "body").mapInArrow(
+        _readable_task, READABLE_SCHEMA
     )
     usable = _ok_status() & F.coalesce(F.col("readable"), F.lit(False))
     reason = (
