@@ -155,3 +155,20 @@ def test_batched_ingest_resumes_after_stops(spark, small_corpus, scratch):
     assert sorted(rows(done)) == want
     again = ingest_in_batches(small_corpus, root, batches=4)
     assert sorted(rows(again)) == want
+
+
+def test_strict_index_read_rejects_other_schemas(spark, scratch):
+    from folio.sources.tables import SchemaMismatch, read_word_counts
+
+    good = f"{scratch}/good"
+    spark.createDataFrame([("1", "fish", 2)], "book_id string, word string, count bigint").write.parquet(good)
+    assert rows(read_word_counts(spark, good, strict=True)) == [("1", "fish", 2)]
+    for name, schema in [
+        ("int_count", "book_id string, word string, count int"),
+        ("numeric_id", "book_id bigint, word string, count bigint"),
+        ("renamed", "book string, word string, count bigint"),
+    ]:
+        path = f"{scratch}/{name}"
+        spark.createDataFrame([(1 if "bigint, word" in schema else "1", "fish", 2)], schema).write.parquet(path)
+        with pytest.raises(SchemaMismatch):
+            read_word_counts(spark, path, strict=True)
