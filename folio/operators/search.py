@@ -299,32 +299,55 @@ def search_word_prefix(index: DataFrame, prefix: str, k: int = 10) -> DataFrame:
     )
 
 
-def _deletions(w: F.Column) -> F.Column:
-    """Array of the strings made by deleting one code point of ``w``."""
-    return F.transform(
-        F.sequence(F.lit(1), F.length(w)),
-        lambda i: F.concat(F.substring(w, F.lit(1), i - 1), F.substring(w, i + 1, F.lit(1 << 30))),
-    )
+def _positions(lo: F.Column, hi: F.Column) -> F.Column:
+    """``[lo .. hi]`` as an array, empty when ``hi < lo``."""
+    return F.when(hi >= lo, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))
 
 
 def _deletion_variants(words: DataFrame, col: str, max_edits: int) -> DataFrame:
-    """Each string with up to ``max_edits`` code points deleted, as ``variant``.
+    """Each string with up to ``max_edits`` (at most 2) code points deleted, as ``variant``.
 
     Two strings within Levenshtein distance d share a variant made by deleting
     at most d code points from each, so joining on variants finds every
-    candidate pair without comparing all pairs.  Each string's variants are
-    built as one distinct array and exploded once, so no shuffle is needed to
-    remove repeats.
+    candidate pair without comparing all pairs.  Deleted positions are
+    enumerated with ``explode(sequence(...))`` and cut with ``substring``, all
+    compiled by whole-stage codegen; positions ``i < j`` are enumerated once,
+    so a string yields about ``n * n / 2`` variants.
     """
+    if not 0 <= max_edits <= 2:
+        raise ValueError("max_edits must be 0, 1 or 2")
+    keep = [F.col(c) for c in words.columns]
     w = F.col(col)
-    level = F.array(w)
-    variants = level
-    for _ in range(max_edits):
-        level = F.array_distinct(
-            F.flatten(F.transform(level, lambda v: F.when(F.length(v) > 0, _deletions(v)).otherwise(F.array())))
+    n = F.length(w)
+    rest = F.lit(1 << 30)
+    parts = [words.select(*keep, w.alias("variant"))]
+    if max_edits >= 1:
+        ones = words.select(*keep, F.explode(_positions(F.lit(1), n)).alias("_i"))
+        i = F.col("_i")
+        parts.append(
+            ones.select(
+                *keep, F.concat(F.substring(w, F.lit(1), i - 1), F.substring(w, i + 1, rest)).alias("variant")
+            )
+        )
+    if max_edits >= 2:
+        twos = words.select(*keep, F.explode(_positions(F.lit(1), n)).alias("_i")).select(
+            *keep, "_i", F.explode(_positions(F.col("_i") + 1, n)).alias("_j")
+        )
+        i, j = F.col("_i"), F.col("_j")
+        parts.append(
+            twos.select(
+                *keep,
+                F.concat(
+                    F.substring(w, F.lit(1), i - 1),
+                    F.substring(w, i + 1, j - i - 1),
+                    F.substring(w, j + 1, rest),
+                ).alias("variant"),
+            )
         )
-        variants = F.concat(variants, level)
-    return words.select("*", F.explode(F.array_distinct(variants)).alias("variant"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def fuzzy_word_suggestions(
@@ -349,9 +372,10 @@ def fuzzy_word_suggestions(
     )
     # Only words whose length is within max_distance of some query length can
     # qualify; the bounds are two scalars over the (small) query table.
-    lengths = queries.agg(F.min(F.length("query")).alias("lo"), F.max(F.length("query")).alias("hi"))
-    lo = lengths.select("lo").scalar()
-    hi = lengths.select("hi").scalar()
+    bounds = queries.agg(
+        F.struct(F.min(F.length("query")).alias("lo"), F.max(F.length("query")).alias("hi"))
+    ).scalar()
+    lo, hi = bounds.getField("lo"), bounds.getField("hi")
     candidates = vocab.select("word").where(
         (F.length("word") >= lo - max_distance) & (F.length("word") <= hi + max_distance)
     )
