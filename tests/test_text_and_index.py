@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from conftest import rows
@@ -172,3 +174,28 @@ def test_strict_index_read_rejects_other_schemas(spark, scratch):
         spark.createDataFrame([(1 if "bigint, word" in schema else "1", "fish", 2)], schema).write.parquet(path)
         with pytest.raises(SchemaMismatch):
             read_word_counts(spark, path, strict=True)
+
+
+# Letters, digits, marks, punctuation and spaces whose Unicode properties are
+# the same in the Python and Java versions used here.
+ALPHABET = (
+    "abcXYZ019_ -'.,!\n\t"
+    "\u00e9\u00c9\u00df\u00e7\u00d1\u0301\u00b2\u00bd"  # Latin letters, a combining mark, No
+    "\u03a3\u03c3\u03c2\u039f\u0394\u03b1\u03b2"  # Greek, including both sigmas
+    "\u4f60\u597d\u00a0\u200b"  # CJK, a no-break space and a zero-width space
+)
+
+
+@settings(max_examples=25, deadline=None)
+@given(texts=st.lists(st.text(alphabet=ALPHABET, max_size=40), min_size=1, max_size=6))
+def test_tokens_equal_python_unicode_words(spark, texts):
+    import re
+
+    df = spark.createDataFrame([(str(i), None, t) for i, t in enumerate(texts)], "book_id string, book_url string, content string")
+    got = {}
+    for b, w in rows(tokenize_corpus(df)):
+        got.setdefault(b, []).append(w)
+    for i, t in enumerate(texts):
+        assert sorted(got.get(str(i), [])) == sorted(re.findall(r"\w+", t.lower()))
+    sums = dict(rows(build_word_index(df).groupBy("book_id").agg(F.sum("count"))))
+    assert sums == {b: len(ws) for b, ws in got.items()}
