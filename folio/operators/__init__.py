@@ -1,0 +1 @@
+"""Operators over DataFrames: indexing, searching, links, archives, reports and learning."""
