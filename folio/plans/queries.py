@@ -31,6 +31,7 @@ from folio.sources.tables import (
     read_listings,
     read_search_requests,
     read_word_counts,
+    spread_small_input,
     table_path,
 )
 
@@ -149,7 +150,8 @@ def _listings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _archives(spark: SparkSession, root: str) -> DataFrame:
-    return read_archives(spark, table_path(root, "archives"))
+    # Unzipping is per-row Python work: spread a table that arrives in few splits.
+    return spread_small_input(read_archives(spark, table_path(root, "archives")))
 
 
 def write_report(df: DataFrame, spark: SparkSession, name: str) -> str:
@@ -160,7 +162,8 @@ def write_report(df: DataFrame, spark: SparkSession, name: str) -> str:
 
 
 def _corpus(spark: SparkSession, root: str) -> DataFrame:
-    return read_book_texts(spark, table_path(root, "book_texts"))
+    # Tokenizing is the heavy per-row work: spread a corpus that arrives in few splits.
+    return spread_small_input(read_book_texts(spark, table_path(root, "book_texts")))
 
 
 def _index(spark: SparkSession, root: str) -> DataFrame:

@@ -126,3 +126,19 @@ def read_word_counts(spark: SparkSession, path: str, strict: bool = False) -> Da
 
 def read_search_requests(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, SEARCH_REQUESTS_SCHEMA)
+
+
+def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a freshly read table over the cores when it has fewer splits.
+
+    A table stored as one small file with one row group is read by one task,
+    which then tokenizes or unzips everything alone.  When a plain scan yields
+    fewer partitions than ``min_partitions`` (default: the default parallelism)
+    its rows are spread round-robin first; a large table already has many
+    splits, so this leaves it untouched.  Call it on scans only: counting the
+    partitions of a plan with shuffles would run those shuffles.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
