@@ -69,8 +69,30 @@ def search_book(index: DataFrame, book_id: str, k: int = 10) -> DataFrame:
     )
 
 
+SALTED_SLICES = 64
+
+
 def rank_within(df: DataFrame, key: str, order: list, k: int) -> DataFrame:
-    """Keep each ``key``'s first ``k`` rows by ``order``, with ``rank`` from 1."""
+    """Keep each ``key``'s first ``k`` rows by ``order``, with ``rank`` from 1.
+
+    Up to Spark's window-group-limit threshold the filter is planned as a
+    per-task limit before the shuffle.  Above it, each key is first cut into
+    slices by a hash of the row and every slice keeps its own first ``k`` rows,
+    so a key holding a large share of the rows is ranked over many tasks and
+    only the survivors meet in one.
+    """
+    spark = df.sparkSession
+    threshold = int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
+    if k > threshold:
+        sliced = df.withColumn(
+            "_slice", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(SALTED_SLICES))
+        )
+        first = Window.partitionBy(key, "_slice").orderBy(*order)
+        df = (
+            sliced.withColumn("_r", F.row_number().over(first))
+            .where(F.col("_r") <= F.lit(k))
+            .drop("_r", "_slice")
+        )
     w = Window.partitionBy(key).orderBy(*order)
     return (
         df.withColumn("rank", F.row_number().over(w))

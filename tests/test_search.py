@@ -177,3 +177,15 @@ def test_sql_view_searches(spark, index):
     assert rows(search.sql_search_book(spark, view, "2", 2)) == [("fish", 2), ("blue", 1)]
     with pytest.raises(search.UnknownBook):
         search.sql_search_book(spark, view, "07")
+
+
+def test_ranking_above_the_window_limit_threshold_is_the_same(spark, index):
+    words = spark.createDataFrame([("fish",), ("été",)], "word string")
+    want = sorted(rows(search.top_books_per_word(index, words, 2)))
+    old = spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")
+    spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", "1")
+    try:
+        got = sorted(rows(search.top_books_per_word(index, words, 2)))
+    finally:
+        spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", old)
+    assert got == want
