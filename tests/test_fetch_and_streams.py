@@ -102,3 +102,22 @@ def test_request_dedup_stream_keeps_first_copies_across_restarts(spark, scratch)
     assert got == sorted(rows(dedup_search_requests(everything)))
     counts = rows(jobs.read_term_counts(spark, f"{scratch}/nothing-yet"))
     assert counts == []
+
+
+def test_compaction_keeps_the_result(spark, scratch):
+    parts = [
+        [("1", None, "Red fish"), ("2", None, "blue fish")],
+        [("1", None, "red FISH fish")],
+        [("3", None, "whale")],
+    ]
+    landing, out, cp = f"{scratch}/in", f"{scratch}/out", f"{scratch}/cp"
+    for i, part in enumerate(parts):
+        _land(spark, spark.createDataFrame(part, BOOK_TEXTS_SCHEMA), landing)
+        jobs.start_build_index(jobs.stream_table(spark, landing, BOOK_TEXTS_SCHEMA), out, cp).awaitTermination()
+        if i == 1:
+            assert jobs.compact(spark, out, "index") >= 0
+    everything = spark.createDataFrame([r for p in parts for r in p], BOOK_TEXTS_SCHEMA)
+    want = Counter(rows(build_word_index(everything)))
+    assert Counter(rows(jobs.read_index(spark, out))) == want
+    jobs.compact(spark, out, "index")
+    assert Counter(rows(jobs.read_index(spark, out))) == want
