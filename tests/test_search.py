@@ -189,3 +189,9 @@ def test_ranking_above_the_window_limit_threshold_is_the_same(spark, index):
     finally:
         spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", old)
     assert got == want
+
+
+def test_narrowed_answers_are_the_same(requests, index):
+    want = sorted(rows(search.answer_search_requests(requests, index)))
+    for limit in (1, 2, 100):
+        assert sorted(rows(search.answer_search_requests(requests, index, narrow_keys=limit))) == want
