@@ -12,6 +12,7 @@ from conftest import rows
 from folio.operators import search
 from folio.operators.index import build_word_index
 
+# A made-up small corpus: ids that look numeric, accents, contractions, empty texts.
 SMALL_CORPUS = [
     ("1", "The fish, the FISH! One fish."),
     ("2", "Red fish; blue fish."),

@@ -69,7 +69,7 @@ def test_id_from_url_and_word_checks(spark):
     assert r["s"] == "x" and r["b"] is False
 
 
-# A small corpus covering repeated ids, ids that look numeric, and empty texts.
+# A made-up small corpus covering repeated ids, ids that look numeric, and empty texts.
 SMALL_CORPUS = [
     ("1", "The fish, the FISH! One fish."),
     ("2", "Red fish; blue fish."),
