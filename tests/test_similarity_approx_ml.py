@@ -175,3 +175,13 @@ def test_word_vectors_cover_every_word(spark):
     assert all(len(v) == 8 for _, v in rows(vecs))
     near = rows(ml.nearest_words(vecs, "cat", 3))
     assert len(near) == 3 and all(-1.0 <= s <= 1.0 for _, s in near)
+
+
+def test_components_of_a_long_chain(spark):
+    # A made-up path 0-1-2-...-63 with shuffled ids, plus a separate pair.
+    ids = [f"n{(i * 37) % 64:02d}" for i in range(64)]
+    edges = [(ids[i], ids[i + 1]) for i in range(63)] + [("x", "y")]
+    df = spark.createDataFrame(edges, "src string, dst string")
+    labels = dict(rows(similarity.connected_components(df)))
+    assert {labels[n] for n in ids} == {min(ids)}
+    assert labels["x"] == labels["y"] == "x"
