@@ -13,8 +13,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.llm import decontamination, html_text, licenses, neighbours, packing, sequences, simhash
-
+from folio.llm import (
+    context_tree,
+    decontamination,
+    html_text,
+    licenses,
+    neighbours,
+    packing,
+    quality,
+    repeats,
+    sequences,
+    simhash,
+)
+
+#: Bytes of context of the text model.
+DEPTH = 5
 #: Phrases always reported, with their labels.
 LICENCE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
@@ -61,6 +74,15 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every document under a model learnt from four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    scores = context_tree.score_texts(table(spark, folder, "documents"), ~held_out, depth=DEPTH)
+    return scores.select(
+        "doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_bytes"
+    )
+
+
 def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as binary rows of 2,048 token ids, with segments and position resets."""
     return sequences.packed_sequences(table(spark, folder, "documents"), tokenizer_file(), capacity=2048)
@@ -81,6 +103,19 @@ def licence_statements(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without its passages of 35 words that occur elsewhere."""
+    cleaned = repeats.remove_repeats(table(spark, folder, "documents"), window=35)
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), "[ \t-\r]+", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's perplexity under trusted text, and whether it is rejected."""
+    judged = quality.judge_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
+    return judged.select("doc_id", "lang", "perplexity", "rejected")
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The visible text of every web page, laid out as a browser shows it."""
     return html_text.extract_text(table(spark, folder, "pages")).select("page_id", "url", "text")
