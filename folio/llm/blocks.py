@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +34,9 @@ def pack_blocks(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
     """``(block, bytes, rows)`` with all columns of ``documents`` compressed in ``rows``.
 
     Blocks are stored in the checkpoint folder, dealt by ``block``: they are joined
-    with the answers to their questions without being moved again.
+    with the answers to their questions without being moved again.  Spark remembers
+    how a checkpoint is dealt only if its plan was fixed beforehand, so adaptive
+    planning is off for this one step.
     """
     spark = documents.sparkSession
     checkpoint_root(spark)
@@ -64,7 +67,12 @@ def pack_blocks(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
 
     blocks = documents.mapInArrow(run, "block long, bytes long, rows binary")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return blocks.repartition(parts, "block").checkpoint()
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return blocks.repartition(parts, "block").checkpoint()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
 
 
 def unpack(rows: bytes) -> pa.Table:
@@ -85,12 +93,21 @@ def range_of(keys: np.ndarray, ranges: int) -> np.ndarray:
     return (keys // np.uint64((1 << 64) // ranges + 1)).astype(np.int32)
 
 
-def in_ranges(keys: np.ndarray, ranges: int, *columns: np.ndarray) -> Iterator[tuple]:
-    """Sorted ``keys``, with what belongs to them, as ``(range, bytes, bytes, ...)``."""
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys as compressed steps from one to the next."""
+    return zstandard.compress(np.diff(keys, prepend=np.uint64(0)).tobytes(), 1)
+
+
+def unpack_keys(packed: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(zstandard.decompress(packed), np.uint64), dtype=np.uint64)
+
+
+def in_ranges(keys: np.ndarray, ranges: int, column: np.ndarray) -> Iterator[tuple[int, bytes, bytes]]:
+    """Sorted ``keys``, and the number that belongs to each, cut by range."""
     found, starts = np.unique(range_of(keys, ranges), return_index=True)
     ends = np.append(starts[1:], len(keys))
     for r, start, end in zip(found.tolist(), starts.tolist(), ends.tolist(), strict=True):
-        yield r, keys[start:end].tobytes(), *(c[start:end].tobytes() for c in columns)
+        yield r, pack_keys(keys[start:end]), zstandard.compress(column[start:end].tobytes(), 1)
 
 
 def send_keys(blocks: DataFrame, keys_of: Callable[[pa.Table, list], Keys], ranges: int) -> DataFrame:
@@ -118,16 +135,16 @@ def send_keys(blocks: DataFrame, keys_of: Callable[[pa.Table, list], Keys], rang
     return blocks.select(*columns).mapInArrow(run, "range int, block long, keys binary, numbers binary")
 
 
-def received(group: pa.Table) -> Keys:
-    """All keys and numbers that blocks sent to one range, block after block."""
-    return (np.frombuffer(b"".join(group.column("keys").to_pylist()), np.uint64),
-            np.frombuffer(b"".join(group.column("numbers").to_pylist()), "<i4"))
+def received(group: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All keys and numbers that blocks sent to one range, and how many each sent."""
+    keys = [unpack_keys(x) for x in group.column("keys").to_pylist()]
+    numbers = b"".join(zstandard.decompress(x) for x in group.column("numbers").to_pylist())
+    return np.concatenate(keys), np.frombuffer(numbers, "<i4"), np.array([len(k) for k in keys])
 
 
-def replies(group: pa.Table, values: np.ndarray) -> pa.Table:
+def replies(group: pa.Table, sizes: np.ndarray, values: np.ndarray) -> pa.Table:
     """``values``, one for each key received, as rows for the blocks that asked."""
-    ends = np.cumsum([len(x.as_py()) // 8 for x in group.column("keys")])
-    cut = [v.tobytes() for v in np.split(values, ends[:-1])]
+    cut = [v.tobytes() for v in np.split(values, np.cumsum(sizes)[:-1])]
     return pa.table({"block": group.column("block"), "range": group.column("range"), "values": pa.array(cut, pa.binary())})
 
 

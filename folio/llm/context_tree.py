@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,12 +34,12 @@ from folio.llm.blocks import (
     replies,
     send_keys,
     unpack,
+    unpack_keys,
 )
 from folio.llm.words import spaced_words
 
-#: Odd number, and its inverse, that spread runs of bytes evenly over 64 bits.
-SPREAD = np.uint64(0x9E3779B97F4A7C15)
-GATHER = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+#: Odd number that spreads runs of bytes evenly over the numbers of their size.
+SPREAD = 0x9E3779B97F4A7C15
 #: Bytes of text, about, counted together.
 BLOCK_BYTES = 8 << 20
 #: Bit ``k`` of a byte, from the highest, is decided knowing the ``k`` bits before it.
@@ -57,6 +58,17 @@ def log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return log_factorial(zeros - 0.5) + log_factorial(ones - 0.5) - log_factorial(zeros + ones) - np.log(np.pi)
 
 
+def run_keys(runs: np.ndarray, depth: int) -> np.ndarray:
+    """Runs of ``depth + 1`` bytes as keys; different runs have different keys."""
+    return runs * np.uint64(SPREAD) << np.uint64(56 - 8 * depth)
+
+
+def keyed_runs(keys: np.ndarray, depth: int) -> np.ndarray:
+    """The runs that ``run_keys`` turned into ``keys``."""
+    inverse = np.uint64(pow(SPREAD, -1, 1 << 64))
+    return (keys >> np.uint64(56 - 8 * depth)) * inverse & np.uint64((1 << 8 * depth + 8) - 1)
+
+
 class ByteRuns:
     """All runs of ``depth + 1`` bytes that end at a byte of a text or at its end.
 
@@ -74,7 +86,7 @@ class ByteRuns:
             runs |= line[i : len(line) - depth + i]
         at = np.arange(self.sizes.sum()) + np.repeat(np.arange(len(texts)) * (depth - 1), self.sizes)
         self.starts = starts
-        self.codes, found = pd.factorize(runs[at] * SPREAD)
+        self.codes, found = pd.factorize(run_keys(runs[at], depth))
         self.order = np.argsort(found)
         self.keys = found[self.order]
 
@@ -180,13 +192,17 @@ class Crown:
         return np.log10(stop * none + (1 - stop) * value).sum(axis=1)
 
 
-def _sum_runs(group: pa.Table) -> pa.Table:
+def _sum_runs(depth: int) -> Callable[[pa.Table], pa.Table]:
     """Runs of one range with their counts over all blocks, and their last two context bytes."""
-    keys, counts = received(group)
-    found, at = np.unique(keys, return_inverse=True)
-    runs = found * GATHER
-    return pa.table({"shared": (runs >> np.uint64(8) & np.uint64(65535)).astype(np.int32),
-                     "run": runs.view(np.int64), "n": np.bincount(at, weights=counts).astype(np.int64)})
+
+    def run(group: pa.Table) -> pa.Table:
+        keys, counts, _ = received(group)
+        found, at = np.unique(keys, return_inverse=True)
+        runs = keyed_runs(found, depth)
+        return pa.table({"shared": (runs >> np.uint64(8) & np.uint64(65535)).astype(np.int32),
+                         "run": runs.view(np.int64), "n": np.bincount(at, weights=counts).astype(np.int64)})
+
+    return run
 
 
 def _trees_of(depth: int) -> Callable[[pa.Table], pa.Table]:
@@ -213,7 +229,7 @@ def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pandas(sums.astype({"last": "int64"}), preserve_index=False)
 
 
-def _run_values(nodes: Broadcast, ranges: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _run_values(nodes: Broadcast, ranges: int, depth: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Log probabilities of the trees' runs, dealt to the ranges that will be asked."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,7 +238,7 @@ def _run_values(nodes: Broadcast, ranges: int) -> Callable[[Iterator[pa.RecordBa
             runs = np.frombuffer(b"".join(batch.column("runs").to_pylist()), np.uint64)
             mixed = np.frombuffer(b"".join(batch.column("mixed").to_pylist()), "<f4").reshape(-1, 8)
             values = np.concatenate([crown.log10(runs[i : i + 65536], mixed[i : i + 65536]) for i in range(0, len(runs), 65536)] or [[]])
-            keys = runs * SPREAD
+            keys = run_keys(runs, depth)
             order = np.argsort(keys)
             own = list(in_ranges(keys[order], ranges, values[order]))
             if own:
@@ -235,20 +251,21 @@ def _run_values(nodes: Broadcast, ranges: int) -> Callable[[Iterator[pa.RecordBa
 
 def _look_up(asked: pa.Table, known: pa.Table) -> pa.Table:
     """The log probability of every run that blocks asked one range for."""
-    keys = np.frombuffer(b"".join(known.column("keys").to_pylist()), np.uint64)
-    logs = np.frombuffer(b"".join(known.column("logs").to_pylist()))
+    keys = np.concatenate([unpack_keys(x) for x in known.column("keys").to_pylist()])
+    logs = np.frombuffer(b"".join(zstandard.decompress(x) for x in known.column("logs").to_pylist()))
     order = np.argsort(keys)
-    return replies(asked, logs[order][np.searchsorted(keys[order], received(asked)[0])].astype("<f4"))
+    wanted, _, sizes = received(asked)
+    return replies(asked, sizes, logs[order][np.searchsorted(keys[order], wanted)].astype("<f4"))
 
 
 def _sum_tokens(group: pa.Table) -> pa.Table:
     """Tokens' counts over all blocks; a row without a block holds the range's own sums."""
-    keys, counts = received(group)
+    keys, counts, sizes = received(group)
     _, at = np.unique(keys, return_inverse=True)
     total = np.bincount(at, weights=counts).astype(np.int64)
     sums = pa.table({"block": pa.array([None], pa.int64()), "range": pa.array([0], pa.int32()),
                      "values": pa.array([np.array([total.sum(), (total > 0).sum()]).tobytes()], pa.binary())})
-    return pa.concat_tables([replies(group, total[at]), sums])
+    return pa.concat_tables([replies(group, sizes, total[at]), sums])
 
 
 def score_texts(documents: DataFrame, learn: Column, depth: int = 4, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -276,14 +293,14 @@ def score_texts(documents: DataFrame, learn: Column, depth: int = 4, key: str =
     train_tokens, distinct = (int(x) for x in sum((np.frombuffer(r["values"], np.int64) for r in sums), np.zeros(2, np.int64)))
 
     sent = send_keys(blocks, _run_counts(depth), ranges)
-    counted = sent.groupBy("range").applyInArrow(_sum_runs, "shared int, run long, n long")
+    counted = sent.groupBy("range").applyInArrow(_sum_runs(depth), "shared int, run long, n long")
     blobs = "runs binary, mixed binary, decision binary, zeros binary, ones binary, weighted binary"
     trees = counted.groupBy("shared").applyInArrow(_trees_of(depth), f"last int, {blobs}").checkpoint()
     nodes = trees.drop("runs", "mixed").mapInArrow(_nodes, "last long, decision long, zeros double, ones double, weighted double")
     names = ("zeros", "ones", "weighted")
     sums = nodes.groupBy("last", "decision").agg(*[F.sum(c).alias(c) for c in names])
     crown = spark.sparkContext.broadcast(sums.toPandas())  # at most 256 x 255 rows
-    values = trees.select("runs", "mixed").mapInArrow(_run_values(crown, ranges), "range int, keys binary, logs binary")
+    values = trees.select("runs", "mixed").mapInArrow(_run_values(crown, ranges, depth), "range int, keys binary, logs binary")
     runs = sent.groupBy("range").cogroup(values.groupBy("range")).applyInArrow(_look_up, REPLY)
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -156,10 +156,10 @@ def remove_repeats(documents: DataFrame, window: int = 35, text: str = "text") -
     ranges = range_count(blocks, bytes_per_key=6 * (window - SHORTEST))
 
     def compare(group: pa.Table) -> pa.Table:
-        keys, times = received(group)
+        keys, times, sizes = received(group)
         _, first, blocks_with = np.unique(keys, return_inverse=True, return_counts=True)
         within = np.bincount(first, weights=times > 1) > 0
-        return replies(group, (blocks_with > 1)[first] | within[first])
+        return replies(group, sizes, (blocks_with > 1)[first] | within[first])
 
     asked: list[DataFrame] = []
     for length in levels(window):
