@@ -41,7 +41,7 @@ from folio.llm.words import spaced_words
 #: Odd number that spreads runs of bytes evenly over the numbers of their size.
 SPREAD = 0x9E3779B97F4A7C15
 #: Bytes of text, about, counted together.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 6 << 20
 #: Bit ``k`` of a byte, from the highest, is decided knowing the ``k`` bits before it.
 _SHIFT = np.arange(7, -1, -1, dtype=np.uint64)
 
@@ -79,14 +79,15 @@ class ByteRuns:
         gap = b"\0" * depth
         line = np.frombuffer(gap + b"".join(t + gap for t in texts), np.uint8)
         self.sizes = np.array([len(t) + 1 for t in texts], np.int64)
-        starts = np.cumsum(self.sizes) - self.sizes
+        self.starts = np.cumsum(self.sizes) - self.sizes
         runs = np.zeros(len(line) - depth, np.uint64)
         for i in range(depth + 1):
             runs <<= np.uint64(8)
             runs |= line[i : len(line) - depth + i]
-        at = np.arange(self.sizes.sum()) + np.repeat(np.arange(len(texts)) * (depth - 1), self.sizes)
-        self.starts = starts
-        self.codes, found = pd.factorize(run_keys(runs[at], depth))
+        between = self.starts + self.sizes + np.arange(len(texts)) * (depth - 1)
+        inside = np.ones(len(runs), bool)
+        inside[(between[:, None] + np.arange(depth - 1)).ravel()] = False
+        self.codes, found = pd.factorize(run_keys(runs[inside], depth))
         self.order = np.argsort(found)
         self.keys = found[self.order]
 

@@ -117,8 +117,8 @@ class TreeBuilder(HTMLParser):
         if tag == "br":
             self.open[-1].children.append(Element("br", {}))
         elif tag not in ("html", "body"):
-            walls = {"table"} if tag in ("td", "th", "tr", "tbody", "thead", "tfoot") else _CELL_WALLS
-            self._end_nearest({tag}, walls - {tag})
+            inside_cells = tag not in ("table", "td", "th", "tr", "tbody", "thead", "tfoot")
+            self._end_nearest({tag}, (_CELL_WALLS if inside_cells else {"table"}) - {tag})
 
     def handle_data(self, data):
         self.open[-1].children.append(data)

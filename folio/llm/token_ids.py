@@ -9,10 +9,10 @@ from types import ModuleType
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Marks that follow a letter and end a run of characters without white space.
-_ENDING = re.compile(rb"(?<=[a-z])([!-&(-/:-@\[-`{-~]+)(?=[ \t-\r]|$)")
+#: A piece that ends in marks behind a letter.
+_ENDING = re.compile(rb"(.*[a-z])([!-&(-/:-@\[-`{-~]+)", re.S)
 #: Pieces remembered by one worker process; beyond them it starts to collect afresh.
-REMEMBERED = 500_000
+REMEMBERED = 800_000
 
 
 class TextEncoder(dict):
@@ -28,6 +28,9 @@ class TextEncoder(dict):
         self.tokenizer = Tokenizer.from_file(path)
 
     def __missing__(self, piece: bytes) -> bytes:
+        if parts := _ENDING.fullmatch(piece):
+            self[piece] = self[parts[1]] + self[parts[2]]
+            return self[piece]
         text = piece.decode("utf-8", "replace")
         if piece.isalpha():  # ASCII letters reach the vocabulary as they are
             ids = [token.id for token in self.tokenizer.model.tokenize(text)]
@@ -40,7 +43,7 @@ class TextEncoder(dict):
         """The ids of one UTF-8 text; none for NULL."""
         if len(self) > REMEMBERED:
             self.clear()
-        pieces = _ENDING.sub(rb" \1", text.lower()).split() if text else []
+        pieces = text.lower().split() if text else []
         return np.frombuffer(b"".join(map(self.__getitem__, pieces)), "<u4")
 
 
