@@ -12,7 +12,10 @@ Entry texts are decoded as UTF-8 with every ill-formed byte sequence deleted
 from __future__ import annotations
 
 import io
+import lzma
+import struct
 import zipfile
+import zlib
 from dataclasses import dataclass
 
 
@@ -49,7 +52,7 @@ def read_entries(body: bytes | None) -> list[Entry]:
                 for info in archive.infolist()
             ]
     except (zipfile.BadZipFile, zipfile.LargeZipFile, EOFError, OSError, ValueError,
-            NotImplementedError, RuntimeError) as exc:
+            NotImplementedError, RuntimeError, zlib.error, lzma.LZMAError, struct.error) as exc:
         raise Unreadable(str(exc)) from exc
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 TOKEN_PATTERN = r"[\p{L}\p{N}_]+"
 
 # The same class anchored to the whole string, for "is this exactly one token".
-SINGLE_TOKEN_PATTERN = r"^[\p{L}\p{N}_]+$"
+SINGLE_TOKEN_PATTERN = r"^[\p{L}\p{N}_]+\z"
 
 # Unicode white space as Java's \p{IsWhite_Space} defines it.
 WHITE_SPACE_PATTERN = r"\p{IsWhite_Space}"

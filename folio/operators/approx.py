@@ -45,8 +45,9 @@ def approx_distinct_words_per_book(corpus: DataFrame, lg_k: int = PER_KEY_LG_K)
 
 def approx_word_book_frequency(corpus: DataFrame, lg_k: int = PER_KEY_LG_K) -> DataFrame:
     """Per corpus token, the estimated number of distinct books containing it."""
-    occurrences = explode_tokens(corpus, ["book_id"])
-    return occurrences.groupBy("word").agg(_hll("book_id", lg_k).alias("est_books"))
+    # The sketch passes over empty strings, so every id gets a character in front.
+    occurrences = explode_tokens(corpus, ["book_id"]).withColumn("id", F.concat(F.lit("#"), "book_id"))
+    return occurrences.groupBy("word").agg(_hll("id", lg_k).alias("est_books"))
 
 
 def approx_vocabulary_size(corpus: DataFrame, lg_k: int = GLOBAL_LG_K) -> DataFrame:

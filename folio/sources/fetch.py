@@ -15,6 +15,7 @@ links are untrusted.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import sys
 import time
 import urllib.error
@@ -66,7 +67,7 @@ def http_fetcher(timeout: float = 30.0, allow_file: bool = False) -> Fetcher:
 
     def fetch(url: str, attempt: int) -> tuple[int, bytes | None]:
         if not url.startswith(schemes):
-            raise OSError(f"scheme not allowed: {url[:40]}")
+            raise OSError(f"scheme not allowed: {url}")
         try:
             with urllib.request.urlopen(url, timeout=timeout) as reply:
                 return getattr(reply, "status", 200) or 200, reply.read()
@@ -83,8 +84,8 @@ def _attempts(
         status, body, error = None, None, None
         try:
             status, body = fetcher(url, attempt)
-        except OSError as exc:
-            error = f"{type(exc).__name__}: {exc}"[:500]
+        except (OSError, ValueError, http.client.HTTPException) as exc:
+            error = f"{type(exc).__name__}: {exc}"
         yield (url, attempt, dt.datetime.now(dt.UTC).replace(tzinfo=None), status, body, error)
         if status is not None and status < 500:
             return
