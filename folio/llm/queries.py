@@ -112,7 +112,8 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's perplexity under trusted text, and whether it is rejected."""
-    judged = quality.judge_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
+    documents = table(spark, folder, "documents").select("doc_id", "lang", "text")
+    judged = quality.judge_quality(documents, table(spark, folder, "labels"))
     return judged.select("doc_id", "lang", "perplexity", "rejected")
 
 
