@@ -9,7 +9,7 @@ asked for by a tenth of all requests is still spread over every reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folio.functions.text import duckdb_lower, is_blank, is_single_token, lower_text
@@ -97,10 +97,17 @@ def search_term_popularity(requests: DataFrame) -> DataFrame:
     )
 
 
+def hour_of(column: str) -> Column:
+    """The hour of a time without a zone, whatever the session's time zone."""
+    return F.expr(
+        f"{column} - make_dt_interval(0, 0, extract(MINUTE FROM {column}), extract(SECOND FROM {column}))"
+    )
+
+
 def hourly_search_volume(requests: DataFrame) -> DataFrame:
     """Distinct requests and sources per (hour of request time, kind)."""
     return requests.groupBy(
-        F.date_trunc("hour", "requested_at").alias("hour"), "kind"
+        hour_of("requested_at").alias("hour"), "kind"
     ).agg(
         F.count_distinct("request_id").alias("requests"),
         F.count_distinct("source").alias("sources"),
@@ -112,17 +119,15 @@ def late_search_requests(requests: DataFrame, lateness_seconds: int = 3600) -> D
 
     ``delay_seconds`` keeps microsecond precision.
     """
-    delay_us = F.unix_micros(F.col("logged_at").cast("timestamp")) - F.unix_micros(
-        F.col("requested_at").cast("timestamp")
-    )
+    delay = F.expr("CAST(CAST(logged_at - requested_at AS INTERVAL SECOND) AS DECIMAL(18, 6))")
     return (
         dedup_search_requests(requests)
-        .where(delay_us > F.lit(lateness_seconds * 1_000_000))
+        .where(delay > lateness_seconds)
         .select(
             "request_id",
             "requested_at",
             "logged_at",
-            (delay_us.cast("double") / F.lit(1e6)).alias("delay_seconds"),
+            delay.cast("double").alias("delay_seconds"),
         )
     )
 

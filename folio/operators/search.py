@@ -69,33 +69,27 @@ def search_book(index: DataFrame, book_id: str, k: int = 10) -> DataFrame:
     )
 
 
-SALTED_SLICES = 64
+SLICES = 64
 
 
 def rank_within(df: DataFrame, key: str, order: list, k: int) -> DataFrame:
     """Keep each ``key``'s first ``k`` rows by ``order``, with ``rank`` from 1.
 
-    Up to Spark's window-group-limit threshold the filter is planned as a
-    per-task limit before the shuffle.  Above it, each key is first cut into
-    slices by a hash of the row and every slice keeps its own first ``k`` rows,
-    so a key holding a large share of the rows is ranked over many tasks and
-    only the survivors meet in one.
+    Each key is first cut into slices by a hash of the row, and every slice keeps
+    its own first ``k`` rows, so a key holding a large share of the rows is ranked
+    over many tasks and only the survivors meet in one.
     """
-    spark = df.sparkSession
-    threshold = int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
-    if k > threshold:
-        sliced = df.withColumn(
-            "_slice", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(SALTED_SLICES))
-        )
-        first = Window.partitionBy(key, "_slice").orderBy(*order)
-        df = (
-            sliced.withColumn("_r", F.row_number().over(first))
-            .where(F.col("_r") <= F.lit(k))
-            .drop("_r", "_slice")
-        )
+    row = F.xxhash64(*[F.col(c) for c in df.columns])
+    first = Window.partitionBy(key, "_slice").orderBy(*order)
+    kept = (
+        df.withColumn("_slice", F.pmod(row, F.lit(SLICES)))
+        .withColumn("_r", F.row_number().over(first))
+        .where(F.col("_r") <= F.lit(k))
+        .drop("_r", "_slice")
+    )
     w = Window.partitionBy(key).orderBy(*order)
     return (
-        df.withColumn("rank", F.row_number().over(w))
+        kept.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= F.lit(k))
         .withColumn("rank", F.col("rank").cast("int"))
     )
@@ -105,10 +99,12 @@ def top_books_per_word(index: DataFrame, words: DataFrame, k: int = 10) -> DataF
     """Word search for every word of ``words`` (column ``word``, matched exactly).
 
     Returns ``(word, rank, book_id, count)``; words without index rows give none.
+    The index is cut to each word's first ``k`` books before it meets the words,
+    so a word that every book uses never gathers in one task.
     """
     k = _check_k(k)
-    hits = index.join(words.select("word").distinct(), "word", "left_semi")
-    return rank_within(hits, "word", [F.desc("count"), F.asc("book_id")], k).select(
+    ranked = rank_within(index, "word", [F.desc("count"), F.asc("book_id")], k)
+    return ranked.join(words.select("word").distinct(), "word").select(
         "word", "rank", "book_id", "count"
     )
 
@@ -119,12 +115,10 @@ def top_words_per_book(index: DataFrame, k: int = 10, books: DataFrame | None =
     Returns ``(book_id, rank, word, count)``; unknown ids give no rows.
     """
     k = _check_k(k)
-    rows = index
+    ranked = rank_within(index, "book_id", [F.desc("count"), F.asc("word")], k)
     if books is not None:
-        rows = index.join(books.select("book_id").distinct(), "book_id", "left_semi")
-    return rank_within(rows, "book_id", [F.desc("count"), F.asc("word")], k).select(
-        "book_id", "rank", "word", "count"
-    )
+        ranked = ranked.join(books.select("book_id").distinct(), "book_id")
+    return ranked.select("book_id", "rank", "word", "count")
 
 
 def searched_words(requests: DataFrame) -> DataFrame:

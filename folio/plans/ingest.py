@@ -24,6 +24,8 @@ PROGRESS_SCHEMA = T.StructType(
 )
 # Progress step number recorded once the corpus has been staged by batch.
 STAGED = -1
+# Tasks that share the texts of one batch, so that a huge book is not one task's work.
+TEXT_SLICES = 16
 
 # DuckDB statements that state what the ingest jobs return, over tables
 # registered as views under their own names.
@@ -179,7 +181,7 @@ def ingest_in_batches(
 ) -> DataFrame | None:
     """Ingest ``corpus`` batch by batch, with a durable progress record.
 
-    The corpus is first staged once, hash-partitioned by book id into
+    The corpus is first staged once, split by a hash of the book id into
     ``batches`` folders, so all rows of a book fall in the same batch and each
     batch later reads only its own folder.  Each batch's index rows are then
     written to a folder of their own and only afterwards recorded in
@@ -216,14 +218,16 @@ def ingest_in_batches(
         (
             corpus.select("book_id", "content")
             .withColumn("batch", F.pmod(F.xxhash64("book_id"), F.lit(batches)))
-            .repartition("batch", "book_id")
+            .repartition("batch", F.pmod(F.xxhash64("content"), F.lit(TEXT_SLICES)))
             .write.partitionBy("batch")
             .parquet(folder)
         )
         record(STAGED, folder)
         finished += 1
-    staged = spark.read.parquet(done[STAGED])
-    for b in range(batches):
+    staged = spark.read.schema("book_id string, content string, batch long").parquet(done[STAGED])
+    # The staged batches count, not the argument: a rerun may pass another number.
+    steps = sorted(r["batch"] for r in staged.select("batch").distinct().collect())
+    for b in steps:
         if b in done:
             continue
         if stop_after is not None and finished >= stop_after:
@@ -233,7 +237,9 @@ def ingest_in_batches(
         build_word_index(rows).write.parquet(folder)
         record(b, folder)
         finished += 1
-    complete = spark.read.schema(INDEX_SCHEMA).parquet(*[done[b] for b in range(batches)])
+    if not steps:
+        return store_index(spark.createDataFrame([], INDEX_SCHEMA), f"{root}/index")
+    complete = spark.read.schema(INDEX_SCHEMA).parquet(*[done[b] for b in steps])
     return store_index(complete, f"{root}/index")
 
 

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from conftest import rows
+from folio.operators import requests as request_ops
 from folio.operators import search
 from folio.operators.index import build_word_index
 
@@ -196,3 +197,19 @@ def test_narrowed_answers_are_the_same(requests, index):
     want = sorted(rows(search.answer_search_requests(requests, index)))
     for limit in (1, 2, 100):
         assert sorted(rows(search.answer_search_requests(requests, index, narrow_keys=limit))) == want
+
+
+def test_hours_and_delays_ignore_the_session_time_zone(spark):
+    # A made-up request on the night the clocks go forward in Berlin.
+    log = spark.sql(
+        "SELECT 1L AS request_id, timestamp_ntz'2026-03-29 02:10:30.5' AS requested_at, "
+        "timestamp_ntz'2026-03-29 03:20:30.75' AS logged_at, 'word' AS kind, 'web' AS source"
+    )
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        hour = log.transform(request_ops.hourly_search_volume).first()["hour"]
+        delay = log.transform(request_ops.late_search_requests).first()["delay_seconds"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert (str(hour), delay) == ("2026-03-29 02:00:00", 4200.25)

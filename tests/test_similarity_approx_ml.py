@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from conftest import rows
 from folio.operators import approx, ml, similarity
-from folio.sources.tables import read_book_texts, read_search_requests, table_path
+from folio.sources.tables import read_book_texts, read_search_requests, read_word_counts, table_path
 
 
 def _index(spark, sets: dict[str, list[str]]):
@@ -151,11 +151,11 @@ def _two_topic_index(spark):
 
 def test_kmeans_and_topics_separate_planted_groups(spark):
     index = _two_topic_index(spark)
-    clusters = dict(rows(ml.book_kmeans_clusters(index, k=2, vocab_size=100)))
+    clusters = dict(rows(ml.book_kmeans_clusters(index, k=2, slots=4096)))
     even = {clusters[f"book{n}"] for n in range(0, 12, 2)}
     odd = {clusters[f"book{n}"] for n in range(1, 12, 2)}
     assert len(even) == 1 and len(odd) == 1 and even != odd
-    mixtures, topics = ml.book_topics(index, k=2, vocab_size=100, max_iter=30)
+    mixtures, topics = ml.book_topics(index, k=2, slots=4096, max_iter=30)
     sums = dict(rows(mixtures.groupBy("book_id").agg(F.sum("weight"))))
     assert all(abs(s - 1.0) < 1e-6 for s in sums.values())
     main = dict(rows(mixtures.select("book_id", "main_topic").distinct()))
@@ -164,6 +164,12 @@ def test_kmeans_and_topics_separate_planted_groups(spark):
     assert topics.count() == 2 * 10
 
 
+def test_every_indexed_book_has_a_cluster(spark, sf01):
+    index = read_word_counts(spark, table_path(sf01, "word_counts"))
+    clusters = ml.book_kmeans_clusters(index)
+    assert clusters.count() == index.select("book_id").distinct().count()
+
+
 def test_word_vectors_cover_every_word(spark):
     lines = ["the cat sat on the mat", "the dog sat on the rug", "a cat and a dog"] * 20
     corpus = spark.createDataFrame(
