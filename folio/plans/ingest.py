@@ -129,48 +129,79 @@ def ingest_from_listings(
     ``pages_without_fetch``, ``links_without_download`` and ``quarantine``.
     """
     manifest = links_ops.discover_manifest(listings, prefix, excluded_suffix)
+    index, reports, counts = index_links(manifest, archives, root)
+    stored = store_index(index, root)
+    counts.unpersist()
+    reports["pages_without_fetch"] = links_ops.urls_without_page(listings)
+    return {"index": stored, **reports}
+
+
+def index_links(
+    manifest: DataFrame, archives: DataFrame, root: str
+) -> tuple[DataFrame, dict[str, DataFrame], DataFrame]:
+    """The word index of a manifest's links, its reports, and the counts it holds cached.
+
+    What each url needs is stored first, in a small table under ``root``.  Spark then
+    knows its size and can pick out the archives that count without moving the
+    others; only those are unpacked.  The caller frees the counts when the index is
+    stored.
+    """
+    spark = manifest.sparkSession
     per_url = manifest.groupBy("book_url").agg(
         F.first("book_id").alias("book_id"), F.count(F.lit(1)).alias("links")
     )
     decided = archive_ops.deciding_downloads(archives).select(
         F.col("url").alias("book_url"), "fetch_id", "status"
     )
-    wanted = per_url.join(decided, "book_url", "left")
+    folder = f"{root}/links/{new_version()}"
+    per_url.join(decided, "book_url", "left").write.parquet(folder)
+    wanted = spark.read.parquet(folder)
+    ok = wanted.where(F.col("status") == 200)
 
-    texts = archive_ops.archive_contents(archives)
+    counting = archives.join(ok.select("fetch_id"), "fetch_id", "left_semi")
     counts = (
-        explode_tokens(texts, ["fetch_id", "readable"], keep_empty=True)
+        explode_tokens(
+            archive_ops.archive_contents(counting), ["fetch_id", "readable"], keep_empty=True
+        )
         .groupBy("fetch_id", "readable", "word")
         .agg(F.count(F.lit(1)).alias("n"))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    readable = counts.select("fetch_id", "readable").distinct()
-
-    ok = wanted.where(F.col("status") == 200)
     index = (
         ok.join(counts.where(F.col("readable") & F.col("word").isNotNull()), "fetch_id")
         .groupBy("book_id", "word")
         .agg(F.sum(F.col("n") * F.col("links")).cast("long").alias("count"))
     )
-    quarantine = (
-        ok.join(readable, "fetch_id", "left")
-        .where(~F.coalesce(F.col("readable"), F.lit(False)))
-        .select("fetch_id", F.col("book_url").alias("url"), F.lit("unreadable").alias("reason"))
-    )
-    links_without_download = wanted.where(F.col("fetch_id").isNull()).select(
-        "book_url", "book_id", "links"
+    unreadable = counts.where(~F.col("readable")).select("fetch_id").distinct()
+    quarantine = ok.join(unreadable, "fetch_id").select(
+        "fetch_id", F.col("book_url").alias("url"), F.lit("unreadable").alias("reason")
     )
-    stored = store_index(index, root)
-    # The reports are small; checkpoint them while the counts are still cached
-    # so that writing them later does not decode the archives again.
-    checkpoint_root(listings.sparkSession)
+    # Written down while the counts are cached, so reading it later unpacks nothing.
+    checkpoint_root(spark)
     reports = {
-        "pages_without_fetch": links_ops.urls_without_page(listings),
-        "links_without_download": links_without_download.checkpoint(eager=True),
+        "links_without_download": wanted.where(F.col("fetch_id").isNull()).select(
+            "book_url", "book_id", "links"
+        ),
         "quarantine": quarantine.checkpoint(eager=True),
     }
+    return index, reports, counts
+
+
+def ingest_new_books(
+    listings: DataFrame, archives: DataFrame, stored: DataFrame, root: str
+) -> dict[str, DataFrame]:
+    """Index only the listed books that ``stored`` lacks, and store old and new rows together.
+
+    Archives of indexed books are not unpacked.  A new book without words gets no rows,
+    so the next run looks at it again.  Running the job on its own result changes
+    nothing.  Returns ``index``, ``links_without_download`` and ``quarantine``.
+    """
+    indexed = stored.select("book_id").distinct()
+    manifest = links_ops.discover_manifest(listings).join(indexed, "book_id", "left_anti")
+    fresh, reports, counts = index_links(manifest, archives, root)
+    index = store_index(stored.select("book_id", "word", "count").unionByName(fresh), root)
     counts.unpersist()
-    return {"index": stored, **reports}
+    return {"index": index, **reports}
 
 
 def ingest_in_batches(

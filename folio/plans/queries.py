@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from folio.functions.text import duckdb_lower
 from folio.operators import archives as arch
 from folio.operators import links
-from folio.operators import approx, ml, quality, search, similarity, stats
+from folio.operators import approx, missing, ml, quality, relevance, search, similarity, stats
 from folio.operators import requests as req
 from folio.operators.index import (
     WORD_INDEX_SQL,
@@ -145,6 +145,14 @@ FROM b ORDER BY total DESC, book_id LIMIT {RESULT_SIZE}
 """
 
 
+TOP_BOOKS_FOR_WORD_BY_EDITION_SQL = f"""
+SELECT book_id, word, count FROM word_counts
+WHERE word = {duckdb_lower(repr(SEARCH_WORD))} AND book_id NOT IN (
+  SELECT book_id FROM ({similarity.DUPLICATE_EDITIONS_SQL}) WHERE book_id <> group_id)
+ORDER BY count DESC, book_id LIMIT {RESULT_SIZE}
+"""
+
+
 def _listings(spark: SparkSession, root: str) -> DataFrame:
     return read_listings(spark, table_path(root, "listings"))
 
@@ -477,3 +485,36 @@ def search_stored_index_with_sql(spark: SparkSession, root: str) -> DataFrame:
     stored = ingest.ingest_index(_corpus(spark, root), work_root(spark, "index"))
     view = search.register_index(stored, "stored_word_counts")
     return search.sql_search_word(spark, view, SEARCH_WORD, RESULT_SIZE)
+
+
+def ingest_books_not_indexed(spark: SparkSession, root: str) -> DataFrame:
+    out = ingest.ingest_new_books(
+        _listings(spark, root), _archives(spark, root), _index(spark, root), work_root(spark, "index")
+    )
+    for name in ("links_without_download", "quarantine"):
+        write_report(out[name], spark, name.replace("_", "-"))
+    return out["index"]
+
+
+def lost_books(spark: SparkSession, root: str) -> DataFrame:
+    return missing.trace_missing_books(
+        _listings(spark, root), _archives(spark, root), _index(spark, root), _requests(spark, root),
+        work_root(spark, "lost-urls"),
+    )
+
+
+def relevant_books(spark: SparkSession, root: str) -> DataFrame:
+    return relevance.search_by_relevance(_requests(spark, root), _index(spark, root), RESULT_SIZE)
+
+
+def phrase_answers(spark: SparkSession, root: str) -> DataFrame:
+    return relevance.answer_phrase_searches(_requests(spark, root), _corpus(spark, root), RESULT_SIZE)
+
+
+def search_one_word_by_edition(spark: SparkSession, root: str) -> DataFrame:
+    return similarity.search_word_editions(_index(spark, root), SEARCH_WORD, RESULT_SIZE)
+
+
+def words_related_to_searches(spark: SparkSession, root: str) -> DataFrame:
+    asked = search.searched_words(_requests(spark, root))
+    return ml.related_words(asked, ml.word_vectors(_corpus(spark, root)), RESULT_SIZE)

@@ -56,9 +56,9 @@ _ARROW_SCHEMA = pa.schema(
 _OUT_ROWS = 64
 _OUT_BYTES = 32 << 20
 
-# A fetcher takes (url, attempt number from 0) and returns (status, body);
-# it raises OSError (or a subclass) for network failures.
-Fetcher = Callable[[str, int], tuple[int, bytes | None]]
+# A fetcher takes (url, attempt number from 0), and the url's context if the table has
+# one, and returns (status, body); it raises OSError for network failures.
+Fetcher = Callable[..., tuple[int, bytes | None]]
 
 
 def http_fetcher(timeout: float = 30.0, allow_file: bool = False) -> Fetcher:
@@ -78,19 +78,19 @@ def http_fetcher(timeout: float = 30.0, allow_file: bool = False) -> Fetcher:
 
 
 def _attempts(
-    url: str, fetcher: Fetcher, retries: int, backoff: float
+    url: str, fetcher: Fetcher, retries: int, backoff: float, first: int = 0, context: tuple = ()
 ) -> Iterator[tuple]:
-    for attempt in range(retries + 1):
+    for attempt in range(first, first + retries + 1):
         status, body, error = None, None, None
         try:
-            status, body = fetcher(url, attempt)
+            status, body = fetcher(url, attempt, *context)
         except (OSError, ValueError, http.client.HTTPException) as exc:
             error = f"{type(exc).__name__}: {exc}"
         yield (url, attempt, dt.datetime.now(dt.UTC).replace(tzinfo=None), status, body, error)
         if status is not None and status < 500:
             return
-        if attempt < retries and backoff > 0:
-            time.sleep(backoff * (2**attempt))
+        if attempt < first + retries and backoff > 0:
+            time.sleep(backoff * (2 ** (attempt - first)))
 
 
 def fetch_urls(
@@ -103,10 +103,12 @@ def fetch_urls(
     """Download every ``url`` of ``urls``: one row per attempt (``ATTEMPT_SCHEMA``).
 
     ``partitions`` spreads the URLs over that many tasks first (and so caps the
-    concurrent requests at that number).
+    concurrent requests at that number).  A column ``attempt`` gives the number to
+    count a url's attempts from, else 0.  A column ``context`` is handed to the
+    fetcher with its url: what one url's requests need, such as a mirror's headers.
     """
     fetch = fetcher or http_fetcher()
-    rows = urls.select("url")
+    rows = urls.select("url", *[c for c in ("attempt", "context") if c in urls.columns])
     if partitions:
         rows = rows.repartition(partitions)
 
@@ -123,10 +125,12 @@ def fetch_urls(
         out: list[tuple] = []
         held = 0
         for batch in batches:
-            for url in batch.column("url").to_pylist():
+            for row in range(batch.num_rows):
+                url, *rest = (column[row].as_py() for column in batch.columns)
                 if url is None:
                     continue
-                for attempt in _attempts(url, fetch, retries, backoff):
+                first = rest.pop(0) if "attempt" in batch.schema.names else 0
+                for attempt in _attempts(url, fetch, retries, backoff, first, tuple(rest)):
                     out.append(attempt)
                     held += len(attempt[4] or b"")
                     if len(out) >= _OUT_ROWS or held >= _OUT_BYTES:

@@ -16,7 +16,10 @@ from folio.functions.archive import Unreadable, archive_text, decode_lossy, read
 from folio.functions.html import anchor_hrefs
 from folio.operators import archives as arch
 from folio.operators import links
-from folio.plans.ingest import ingest_from_listings
+from folio.operators.missing import trace_missing_books
+from folio.plans.harvest import harvest_archives
+from folio.plans.ingest import ingest_from_listings, ingest_new_books
+from folio.sources.fetch import fetch_urls
 from folio.sources.tables import ARCHIVES_SCHEMA, LISTINGS_SCHEMA
 
 PREFIX = "http://m.example/"
@@ -276,3 +279,77 @@ def test_archives_match_python_over_tables(spark, folder):
     corpus, _ = arch.extract_corpus(archives)
     assert Counter(rows(corpus)) == want_corpus
     assert Counter(rows(arch.archive_members(archives))) == want_members
+
+
+def _made_up_harvest(spark):
+    # Made-up links and downloads: one indexed book, and one lost at every later step.
+    t = [dt.datetime(2026, 3, day) for day in range(1, 6)]
+    mirror = links.MIRROR_PREFIX
+    ids = ["old", "new", "gone", "broken", "blank", "never", "new"]
+    page = "".join(f'<a href="{mirror}{i}.zip">' for i in ids) + f'<a href="{mirror}x/9-8.zip">'
+    listing = _listings(spark, [(1, "http://c.example/h", 200, t[0], page)])
+    words = _zip([("a.txt", b"Red fish, red")])
+    archives = spark.createDataFrame(
+        [
+            (1, f"{mirror}old.zip", t[0], 200, bytearray(_zip([("a.txt", b"changed")])), None),
+            (2, f"{mirror}new.zip", t[0], 503, None, None),
+            (3, f"{mirror}new.zip", t[1], 200, bytearray(words), None),
+            (4, f"{mirror}gone.zip", t[0], 404, None, None),
+            (5, f"{mirror}broken.zip", t[0], 200, bytearray(words[:20]), None),
+            (6, f"{mirror}blank.zip", t[0], 200, bytearray(_zip([("a.txt", b" ... ")])), None),
+        ],
+        ARCHIVES_SCHEMA,
+    )
+    index = spark.createDataFrame([("old", "kept", 3)], "book_id string, word string, count bigint")
+    return listing, archives, index
+
+
+def test_only_new_books_are_ingested(spark, scratch):
+    listing, archives, index = _made_up_harvest(spark)
+    out = ingest_new_books(listing, archives, index, f"{scratch}/index")
+    expected = [("new", "fish", 2), ("new", "red", 4), ("old", "kept", 3)]
+    assert sorted(rows(out["index"])) == expected
+    assert [r[0] for r in rows(out["quarantine"])] == [5]
+    assert [r[1] for r in rows(out["links_without_download"])] == ["never"]
+    again = ingest_new_books(listing, archives, out["index"], f"{scratch}/index")
+    assert sorted(rows(again["index"])) == expected
+
+
+def test_missing_books_name_the_step_that_lost_them(spark, scratch):
+    listing, archives, index = _made_up_harvest(spark)
+    asked = ["9-8", "unheard", "unheard", "gone", "old", None]
+    requests = spark.createDataFrame(
+        [(i, "book", b) for i, b in enumerate(asked)], "request_id bigint, kind string, book_id string"
+    )
+    found = trace_missing_books(listing, archives, index, requests, f"{scratch}/lost")
+    assert sorted(rows(found)) == [
+        ("9-8", 1, "rejected"),
+        ("blank", 0, "no_words"),
+        ("broken", 0, "fetch_failed"),
+        ("gone", 1, "fetch_failed"),
+        ("never", 0, "not_fetched"),
+        ("new", 0, "not_ingested"),
+        ("unheard", 2, "not_listed"),
+    ]
+
+
+def test_harvest_stops_at_the_first_usable_archive(spark, scratch):
+    good = _zip([("a.txt", b"text")])
+    replies = {"a": [(503, None), (200, good[:9]), (200, good), (200, b"later")], "b": [(404, None)] * 9}
+
+    def answer(url, attempt):
+        return replies[url][attempt - 1]
+
+    asked = []
+
+    def request(pending):
+        asked.append(pending.count())
+        return fetch_urls(pending, answer, retries=0)
+
+    urls = spark.createDataFrame([("a",), ("b",), ("a",), (None,)], "url string")
+    harvest_archives(urls, f"{scratch}/store", request, attempts=4, runs=2)
+    stored = harvest_archives(urls, f"{scratch}/store", request, attempts=4)
+    expected = [("a", 1, 503), ("a", 2, 200), ("a", 3, 200)] + [("b", n, 404) for n in (1, 2, 3, 4)]
+    assert sorted(rows(stored, "url", "attempt", "status")) == expected
+    assert rows(stored.where("url = 'a' AND attempt = 3"), "body") == [(good,)]
+    assert asked == [2, 2, 2, 1, 0]

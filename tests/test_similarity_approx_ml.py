@@ -175,7 +175,7 @@ def test_word_vectors_cover_every_word(spark):
     corpus = spark.createDataFrame(
         [("1", None, "\n".join(lines))], "book_id string, book_url string, content string"
     )
-    vecs = ml.word_vectors(corpus, size=8, partitions=1)
+    vecs = ml.word_vectors(corpus, size=8)
     words = {w for w, _ in rows(vecs)}
     assert words == {w for line in lines for w in line.split()}
     assert all(len(v) == 8 for _, v in rows(vecs))
@@ -183,6 +183,19 @@ def test_word_vectors_cover_every_word(spark):
     assert len(near) == 3 and all(-1.0 <= s <= 1.0 for _, s in near)
 
 
+def test_related_words_share_surroundings(spark):
+    # Made-up sentences: "cat" and "dog" stand in the same places, "stone" elsewhere.
+    lines = [f"the {a} chased a small\nbird today" for a in ("cat", "dog")] * 5
+    lines += ["grey stone lies under deep cold water"] * 5
+    corpus = spark.createDataFrame([(line,) for line in [*lines, "alone", None, ""]], "content string")
+    words = spark.createDataFrame([("cat",), ("cat",), ("alone",), ("unknown",)], "word string")
+    found = rows(ml.related_words(words, ml.word_vectors(corpus), k=3, block=4))
+    assert sorted((w, r) for w, r, _, _ in found) == [(w, r) for w in ("alone", "cat") for r in (1, 2, 3)]
+    assert [w for a, r, w, _ in found if (a, r) == ("cat", 1)] == ["dog"]
+    everything = rows(ml.related_words(words, ml.word_vectors(corpus), k=100, block=4))
+    assert len([1 for a, *_ in everything if a == "cat"]) == len({w for t in lines for w in t.split()})
+
+
 def test_components_of_a_long_chain(spark):
     # A made-up path 0-1-2-...-63 with shuffled ids, plus a separate pair.
     ids = [f"n{(i * 37) % 64:02d}" for i in range(64)]
