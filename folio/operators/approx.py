@@ -23,9 +23,9 @@ from folio.operators.stats import book_token_totals
 PER_KEY_LG_K = 12
 GLOBAL_LG_K = 14
 
-# Items a frequent-items sketch tracks per task; counts are exact while the
-# number of distinct items stays below it.
-TRACKED_ITEMS = 100_000
+# Items a frequent-items sketch tracks.  A count is off by at most 3.5 / tracked of all
+# requests, so a term asked for in one request of a thousand stays within 5%.
+TRACKED_ITEMS = round(3.5 / (0.05 * 0.001))
 
 
 def _hll(col: str, lg_k: int) -> F.Column:

@@ -42,6 +42,16 @@ CONTENT_SCHEMA = T.StructType(
     ]
 )
 
+DECODED_SCHEMA = T.StructType(
+    [
+        T.StructField("fetch_id", T.LongType()),
+        T.StructField("url", T.StringType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("readable", T.BooleanType()),
+        T.StructField("content", T.StringType()),
+    ]
+)
+
 READABLE_SCHEMA = T.StructType(
     [
         T.StructField("fetch_id", T.LongType()),
@@ -109,6 +119,22 @@ def _content_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_pydict(cols, schema=_arrow(CONTENT_SCHEMA))
 
 
+def _decoded_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # One row at a time: a batch holds one text, and its url and status stay beside it.
+    for batch in batches:
+        for i in range(batch.num_rows):
+            fid, url, status = (batch.column(c)[i].as_py() for c in ("fetch_id", "url", "status"))
+            text, readable = None, None
+            if status == 200:
+                try:
+                    text = zip_helpers.archive_text(zip_helpers.read_entries(batch.column("body")[i].as_py()))
+                    readable = True
+                except zip_helpers.Unreadable:
+                    readable = False
+            row = {"fetch_id": [fid], "url": [url], "status": [status], "readable": [readable], "content": [text]}
+            yield pa.RecordBatch.from_pydict(row, schema=_arrow(DECODED_SCHEMA))
+
+
 def _readable_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     # Every download passes through with its light columns; only status-200
     # bodies are opened.  No body is handed back, so nothing large leaves.
@@ -284,8 +310,7 @@ def extract_corpus(archives: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``quarantine`` is ``(fetch_id, url, reason)`` for NULL statuses
     (``network``) and status-200 downloads that are unreadable.
     """
-    texts = archive_contents(archives)
-    rows = archives.select("fetch_id", "url", "status").join(texts, "fetch_id", "left")
+    rows = archives.select("fetch_id", "url", "status", "body").mapInArrow(_decoded_task, DECODED_SCHEMA)
     content = F.when(_ok_status(), F.col("content")).otherwise(F.lit(""))
     kept = F.col("status").isNotNull() & (~_ok_status() | F.coalesce(F.col("readable"), F.lit(False)))
     corpus = rows.where(kept).select(

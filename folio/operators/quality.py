@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from folio.functions.text import duckdb_lower, has_token, id_from_url, is_single_token
 from folio.operators.index import WORD_INDEX_SQL, build_word_index
+from folio.sources.store import checkpoint_root
 
 # DuckDB statements that state what the checks return, over tables registered
 # as views under their own names.
@@ -154,7 +155,9 @@ def compare_index_versions(corpus: DataFrame, stored: DataFrame) -> DataFrame:
     Only books present in both indexes are compared.  Returns ``(book_id, word,
     old_count, new_count)`` for words whose counts differ or that one side lacks.
     """
-    new = build_word_index(corpus)
+    # Stored once: the comparison reads the fresh rows twice.
+    checkpoint_root(corpus.sparkSession)
+    new = build_word_index(corpus).checkpoint()
     old = stored.select("book_id", "word", "count")
     common = new.select("book_id").distinct().join(
         old.select("book_id").distinct(), "book_id"

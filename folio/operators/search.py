@@ -140,25 +140,7 @@ def _distinct_requests(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
-def _narrowed(index: DataFrame, keys: DataFrame, col: str, limit: int) -> DataFrame:
-    """``index`` with an ``IN`` filter on ``col`` when ``keys`` has at most ``limit`` values.
-
-    The filter reaches the Parquet scan, so on an index stored ordered by
-    ``col`` whole row groups are skipped.  More values than ``limit`` leave the
-    index as it is (the join still restricts it), so at most ``limit`` values
-    are ever read on the driver.
-    """
-    if limit <= 0:
-        return index
-    values = [r[0] for r in keys.select(col).distinct().limit(limit + 1).collect()]
-    if len(values) > limit:
-        return index
-    return index.where(F.col(col).isin(values))
-
-
-def answer_search_requests(
-    requests: DataFrame, index: DataFrame, narrow_keys: int = 0
-) -> DataFrame:
+def answer_search_requests(requests: DataFrame, index: DataFrame) -> DataFrame:
     """Answer every logged search once, each with its own result size.
 
     ``k = max_rows`` (10 when NULL); ``k <= 0`` gives nothing.  Word requests get
@@ -168,9 +150,7 @@ def answer_search_requests(
 
     The ranked lists are computed once per distinct word or book, up to the
     largest ``k`` any request asked for, then joined to the requests, so a word
-    asked for by a tenth of all requests is ranked once.  With ``narrow_keys``
-    set, up to that many distinct words (and book ids) are also pushed into
-    the index scan as ``IN`` filters, which suits small micro-batches.
+    asked for by a tenth of all requests is ranked once.
     """
     reqs = (
         _distinct_requests(requests)
@@ -191,7 +171,7 @@ def answer_search_requests(
     kmax = reqs.agg(F.max("k")).first()[0] or 0
 
     words = word_reqs.select(F.col("qword").alias("word"))
-    word_lists = top_books_per_word(_narrowed(index, words, "word", narrow_keys), words, kmax)
+    word_lists = top_books_per_word(index, words, kmax)
     word_answers = word_reqs.join(
         word_lists,
         (word_reqs["qword"] == word_lists["word"]) & (word_lists["rank"] <= word_reqs["k"]),
@@ -205,7 +185,7 @@ def answer_search_requests(
     )
 
     books = book_reqs.select(F.col("qbook").alias("book_id"))
-    book_lists = top_words_per_book(_narrowed(index, books, "book_id", narrow_keys), kmax, books=books)
+    book_lists = top_words_per_book(index, kmax, books=books)
     book_answers = book_reqs.join(
         book_lists,
         (book_reqs["qbook"] == book_lists["book_id"]) & (book_lists["rank"] <= book_reqs["k"]),

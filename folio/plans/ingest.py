@@ -83,7 +83,9 @@ def upsert_books(stored: DataFrame, corpus: DataFrame, root: str) -> DataFrame:
     The merged rows become one new version, so readers see either the old index
     or the merged one, never a mix.
     """
-    return store_index(merge_books(stored, build_word_index(corpus)), root)
+    # Stored once: the merge reads the fresh rows twice.
+    checkpoint_root(corpus.sparkSession)
+    return store_index(merge_books(stored, build_word_index(corpus).checkpoint()), root)
 
 
 def rewrite_by_word(index: DataFrame, root: str) -> DataFrame:

@@ -93,13 +93,19 @@ def read_table(
 ) -> DataFrame:
     """Read Parquet at ``path`` with a declared schema.
 
-    With ``strict`` the file footers are compared with ``schema`` first and any
-    difference in column names, order or types raises :class:`SchemaMismatch`.
+    With ``strict`` the footers of all files are read first, in tasks, and merged; a
+    file with another column or type raises :class:`SchemaMismatch`.  A column that
+    only some files lack reads as NULL there, which the index check reports.
     Without it, Spark's own check applies: a column whose stored type cannot be
     read as the declared type fails the scan.
     """
     if strict:
-        found = spark.read.parquet(path).schema
+        try:
+            found = spark.read.option("mergeSchema", "true").parquet(path).schema
+        except Exception as exc:
+            if "MERGE_SCHEMA" not in str(exc) and "MERGE_INCOMPATIBLE" not in str(exc):
+                raise
+            raise SchemaMismatch(f"files of {path} differ in a column's type") from exc
         if not _same_fields(found, schema):
             raise SchemaMismatch(
                 f"{path} has columns {found.simpleString()}, "

@@ -193,11 +193,6 @@ def test_ranking_above_the_window_limit_threshold_is_the_same(spark, index):
     assert got == want
 
 
-def test_narrowed_answers_are_the_same(requests, index):
-    want = sorted(rows(search.answer_search_requests(requests, index)))
-    for limit in (1, 2, 100):
-        assert sorted(rows(search.answer_search_requests(requests, index, narrow_keys=limit))) == want
-
 
 def test_hours_and_delays_ignore_the_session_time_zone(spark):
     # A made-up request on the night the clocks go forward in Berlin.

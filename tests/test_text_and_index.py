@@ -199,3 +199,14 @@ def test_tokens_equal_python_unicode_words(spark, texts):
         assert sorted(got.get(str(i), [])) == sorted(re.findall(r"\w+", t.lower()))
     sums = dict(rows(build_word_index(df).groupBy("book_id").agg(F.sum("count"))))
     assert sums == {b: len(ws) for b, ws in got.items()}
+
+
+def test_strict_index_read_looks_at_every_file(spark, scratch):
+    from folio.sources.tables import SchemaMismatch, read_word_counts
+
+    good = "SELECT '1' AS book_id, 'fish' AS word, CAST(2 AS BIGINT) AS count"
+    for i, other in enumerate([good.replace("BIGINT", "INT"), good + ", 1 AS extra"]):
+        for query in (good, other, good):
+            spark.sql(query).write.mode("append").parquet(f"{scratch}/mixed{i}")
+        with pytest.raises(SchemaMismatch):
+            read_word_counts(spark, f"{scratch}/mixed{i}", strict=True)
