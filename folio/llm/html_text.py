@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from folio.llm.words import utf8_column
 
-VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+VOID = frozenset("area base basefont bgsound br col embed hr img input link meta source track wbr".split())
+#: What may stand in a page's head; anything else ends it, as its end tag may be left out.
+HEAD_PARTS = frozenset("base basefont bgsound link meta title noscript noframes style script template".split())
 #: Never shown, or shown only when the element they stand in cannot be.
 UNSEEN = frozenset(
     "head title script style template noscript iframe object video audio canvas svg math "
@@ -45,6 +47,7 @@ _ENDS = {
     "body": ({"head"}, set()),
 }
 _CELL_WALLS = frozenset(("table", "td", "th", "caption"))
+_SPACE = " \t\n\r\f"
 _GAP = re.compile(r"[ \t\n\r\f]+")
 _HIDDEN = re.compile(r"(?:^|;)\s*display\s*:\s*none|(?:^|;)\s*visibility\s*:\s*(?:hidden|collapse)", re.I)
 #: A cell longer than this does not widen its column; its text stays whole.
@@ -92,9 +95,15 @@ class TreeBuilder(HTMLParser):
             if self.open[index].tag in walls:
                 return
 
+    def _leave_head(self) -> None:
+        if self.open[-1].tag == "head":
+            self._end(len(self.open) - 1)
+
     def handle_starttag(self, tag, attrs):
         if tag == "html":
             return
+        if tag not in HEAD_PARTS:
+            self._leave_head()
         if tag in BLOCKS:
             self._end_nearest({"p"}, _CELL_WALLS)
         if tag in _ENDS:
@@ -115,12 +124,14 @@ class TreeBuilder(HTMLParser):
 
     def handle_endtag(self, tag):
         if tag == "br":
-            self.open[-1].children.append(Element("br", {}))
+            self.handle_starttag("br", [])
         elif tag not in ("html", "body"):
             inside_cells = tag not in ("table", "td", "th", "tr", "tbody", "thead", "tfoot")
             self._end_nearest({tag}, (_CELL_WALLS if inside_cells else {"table"}) - {tag})
 
     def handle_data(self, data):
+        if data.strip(_SPACE):
+            self._leave_head()
         self.open[-1].children.append(data)
 
 
