@@ -23,9 +23,24 @@ VOID = frozenset("area base basefont bgsound br col embed hr img input link meta
 HEAD_PARTS = frozenset("base basefont bgsound link meta title noscript noframes style script template".split())
 #: Never shown, or shown only when the element they stand in cannot be.
 UNSEEN = frozenset(
-    "head title script style template noscript iframe object video audio canvas svg math "
+    "head title script style template noscript iframe object video audio canvas "
     "datalist noframes noembed".split()
 )
+#: Parts of drawings and formulas that are not drawn where they stand.
+UNDRAWN = frozenset(
+    "defs desc metadata symbol clippath mask pattern marker filter lineargradient radialgradient "
+    "annotation annotation-xml mphantom".split()
+)
+#: Parts of drawings and formulas that hold HTML.
+_HOLD_HTML = frozenset("foreignobject desc title annotation-xml mi mo mn ms mtext".split())
+#: Start tags that end an open drawing or formula, unless a part that holds HTML is open in it.
+_END_DRAWING = frozenset(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing "
+    "menu meta nobr ol p pre ruby s small span strong strike sub sup table tt u ul var".split()
+)
+#: Parts drawn apart from what is next to them, and formulas whose parts are.
+_APART = frozenset("text foreignobject mtd".split())
+_PARTS_APART = frozenset("mfrac mroot munder munderover mtable".split())
 #: Blocks with a blank line before and after, and blocks that only start a new line.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl menu blockquote pre table figure hr".split())
 BLOCKS = SPACED | frozenset(
@@ -55,18 +70,36 @@ WIDEST_COLUMN = 40
 
 
 class Element:
-    """A node of the page: its tag, attributes and children (elements or text)."""
+    """A node of the page: its tag, attributes and children (elements or text).
+
+    ``drawing`` is ``svg`` or ``math`` for those elements and their parts, else empty.
+    """
+
+    __slots__ = ("tag", "attrs", "children", "drawing")
+
+    def __init__(self, tag: str, attrs: dict[str, str | None], drawing: str = "") -> None:
+        self.tag, self.attrs, self.children, self.drawing = tag, attrs, [], drawing
 
-    __slots__ = ("tag", "attrs", "children")
+    def inside(self) -> str:
+        """What ``drawing`` is for the children."""
+        return "" if self.tag in _HOLD_HTML else self.drawing
 
-    def __init__(self, tag: str, attrs: dict[str, str | None]) -> None:
-        self.tag, self.attrs, self.children = tag, attrs, []
+    def is_block(self) -> bool:
+        if self.drawing:
+            return self.tag == "math" and self.attrs.get("display") == "block"
+        return self.tag in BLOCKS
 
     def shown(self) -> bool:
         if self.tag in UNSEEN or "hidden" in self.attrs:
             return False
         if self.tag == "dialog" and "open" not in self.attrs:
             return False
+        if self.drawing and self.tag in UNDRAWN:
+            return False
+        if self.drawing == "svg" and (
+            self.attrs.get("display") == "none" or self.attrs.get("visibility") in ("hidden", "collapse")
+        ):
+            return False
         style = self.attrs.get("style")
         return not (style and _HIDDEN.search(style))
 
@@ -113,14 +146,22 @@ class TreeBuilder(HTMLParser):
             if tag in ("tbody", "thead", "tfoot"):
                 self._end_nearest({"tr"}, walls)
             self._end_nearest(tags, walls)
-        node = Element(tag, dict(reversed(attrs)))
-        self.open[-1].children.append(node)
+        if tag in _END_DRAWING:
+            while self.open[-1].inside():
+                self._end(len(self.open) - 1)
+        parent = self.open[-1]
+        node = Element(tag, dict(reversed(attrs)), tag if tag in ("svg", "math") else parent.inside())
+        if parent.tag in _PARTS_APART:
+            parent.children.append(" ")
+        parent.children.append(node)
         if tag not in VOID:
             self.open.append(node)
             self.counts[tag] = self.counts.get(tag, 0) + 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
+        if self.open[-1].drawing and self.open[-1].tag == tag:  # only there does the slash end an element
+            self._end(len(self.open) - 1)
 
     def handle_endtag(self, tag):
         if tag == "br":
@@ -132,7 +173,10 @@ class TreeBuilder(HTMLParser):
     def handle_data(self, data):
         if data.strip(_SPACE):
             self._leave_head()
-        self.open[-1].children.append(data)
+        elif self.open[-1].inside() == "math":
+            return
+        if self.open[-1].inside() != "svg" or self.counts.get("text"):  # shapes draw no text
+            self.open[-1].children.append(data)
 
 
 class _Lines:
@@ -236,8 +280,10 @@ def render(root: Element) -> str:
                     tables[-1].append([])
                 outer.append(out)
                 out = _Lines()
-            elif tag in BLOCKS:
+            elif node.is_block():
                 out.new_line(spaced=tag in SPACED and not (lists and tag in ("ul", "ol", "menu")))
+            elif node.drawing and tag in _APART:
+                out.text(" ", kept > 0)
             if tag == "table":
                 tables.append([])
             elif tag == "tr" and tables:
@@ -270,7 +316,9 @@ def render(root: Element) -> str:
         if tag == "li" or tag in ("ul", "ol", "menu"):
             out.new_line()
             out.marker = ""
-        if tag in BLOCKS:
+        if node.drawing and tag in _APART:
+            out.text(" ", kept > 0)
+        if node.is_block():
             out.new_line(spaced=tag in SPACED and not (lists and tag in ("ul", "ol", "menu")))
     return out.result()
 
