@@ -22,28 +22,37 @@ class TextEncoder(dict):
     the punctuation behind it.  White space therefore always ends a piece, and so
     does the boundary between a word and the marks that close it.  The dictionary
     maps the pieces met so far to their ids, as little-endian 32-bit numbers.
+
+    Tokens added to the vocabulary, such as ``<|endoftext|>``, are found before a
+    text is cut into words, so texts that may hold one are encoded whole.
     """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
+        self.added = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def __missing__(self, piece: bytes) -> bytes:
         if parts := _ENDING.fullmatch(piece):
             self[piece] = self[parts[1]] + self[parts[2]]
             return self[piece]
-        text = piece.decode("utf-8", "replace")
         if piece.isalpha():  # ASCII letters reach the vocabulary as they are
-            ids = [token.id for token in self.tokenizer.model.tokenize(text)]
+            ids = [token.id for token in self.tokenizer.model.tokenize(piece.decode())]
+            self[piece] = np.array(ids, "<u4").tobytes()
         else:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        self[piece] = np.array(ids, "<u4").tobytes()
+            self[piece] = self._whole(piece).tobytes()
         return self[piece]
 
+    def _whole(self, text: bytes) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids, "<u4")
+
     def encode(self, text: bytes | None) -> np.ndarray:
         """The ids of one UTF-8 text; none for NULL."""
         if len(self) > REMEMBERED:
             self.clear()
-        pieces = text.lower().split() if text else []
+        lower = text.lower() if text else b""
+        if any(token in lower for token in self.added):
+            return self._whole(text)
+        pieces = lower.split()
         return np.frombuffer(b"".join(map(self.__getitem__, pieces)), "<u4")
 
 
