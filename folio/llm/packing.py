@@ -28,8 +28,9 @@ from folio.sources.store import work_root
 #: A kind of sequence: how many there are, and how many pieces of each length one holds.
 Plan = list[tuple[int, dict[int, int]]]
 
-#: Branches the planner visits before it settles for the best plan found.
-BRANCHES = 2_000
+#: Plans the planner completes or gives up before it settles for the best one found.  One
+#: plan takes about as many branches as there are lengths, so branches are not limited.
+PLANS = 2_000
 #: Fillings listed, and fillings tried, at a branch.
 LISTED, TRIED = 200, 4
 
@@ -104,13 +105,14 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> Plan:
     bound = -(-sum(length * n for length, n in counts.items()) // capacity)
     total_waste = fewest * capacity - sum(length * n for length, n in counts.items())
     work: list[tuple[int, dict[int, int], Plan]] = [(0, counts, [])]
-    branches = 0
-    while work and fewest > bound and branches < BRANCHES:
+    tried = 0
+    while work and fewest > bound and tried < PLANS:
         waste, left, plan = work.pop()
         if waste > total_waste - capacity:
+            tried += 1
             continue  # not one sequence fewer than the best plan
-        branches += 1
         if not left:
+            tried += 1
             best, fewest = plan, sum(n for n, _ in plan)
             total_waste = waste
             continue
