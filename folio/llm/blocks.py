@@ -103,7 +103,9 @@ def unpack_keys(packed: bytes) -> np.ndarray:
 
 
 def in_ranges(keys: np.ndarray, ranges: int, column: np.ndarray) -> Iterator[tuple[int, bytes, bytes]]:
-    """Sorted ``keys``, and the number that belongs to each, cut by range."""
+    """Sorted ``keys``, and the number that belongs to each, cut by range; nothing for no keys."""
+    if not len(keys):
+        return
     found, starts = np.unique(range_of(keys, ranges), return_index=True)
     ends = np.append(starts[1:], len(keys))
     for r, start, end in zip(found.tolist(), starts.tolist(), ends.tolist(), strict=True):

@@ -14,14 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.llm import (
+    collocations,
     context_tree,
     decontamination,
     html_text,
     licenses,
+    manifest,
     neighbours,
     packing,
     quality,
     repeats,
+    rules,
     sequences,
     simhash,
 )
@@ -120,3 +123,34 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The visible text of every web page, laid out as a browser shows it."""
     return html_text.extract_text(table(spark, folder, "pages")).select("page_id", "url", "text")
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's statistics, whether it is too short or repetitive, and whether it is kept."""
+    judged = rules.judge_by_rules(table(spark, folder, "documents"), table(spark, folder, "labels"))
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    return judged.select("doc_id", *rules.COUNTS, failed.alias("base_failed"), (~failed & F.col("keep")).alias("kept"), "score")
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """A hash tree over all documents, grouped by language, and a check of every document.
+
+    A third of the documents are checked as if their capitals had been lost, which the
+    tree must notice; all others must lead back to the root.
+    """
+    documents = table(spark, folder, "documents")
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    changed = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    altered = manifest.record_hash("doc_id", "source", "lang", "n_chars", F.translate("text", upper, upper.lower()))
+    leaves = documents.select("doc_id", "lang", manifest.record_hash("doc_id", "source", "lang", "n_chars", "text").alias("leaf"),
+                              F.when(changed, altered).alias("altered"))
+    leaves = leaves.withColumn("claimed", F.coalesce("altered", "leaf"))
+    tree = manifest.build_manifest(leaves.drop("altered"), "doc_id", "lang", "leaf")
+    return manifest.verify_rows(tree, "claimed").select(
+        "row.doc_id", "leaf", "subroot", "root", F.sha2("siblings", 256).alias("proof_sha256"), "folded_root", "verified"
+    )
+
+
+def set_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 phrases of 2 or 3 words that most exceed chance."""
+    return collocations.mine_collocations(table(spark, folder, "documents"))
