@@ -69,42 +69,58 @@ def search_book(index: DataFrame, book_id: str, k: int = 10) -> DataFrame:
     )
 
 
+# Tasks that share the index rows of one asked word or book.
 SLICES = 64
+# Up to this k, Spark cuts each map task's rows to a key's first k before the shuffle.
+GROUP_LIMIT = 1000
 
 
 def rank_within(df: DataFrame, key: str, order: list, k: int) -> DataFrame:
     """Keep each ``key``'s first ``k`` rows by ``order``, with ``rank`` from 1.
 
-    Each key is first cut into slices by a hash of the row, and every slice keeps
-    its own first ``k`` rows, so a key holding a large share of the rows is ranked
-    over many tasks and only the survivors meet in one.
+    Every map task sends at most ``k`` rows of a key, so a key that holds a large
+    share of the rows does not gather in one task.  For a ``k`` beyond what Spark cuts
+    by itself, slices of each key are ranked first and only the survivors meet.
     """
-    row = F.xxhash64(*[F.col(c) for c in df.columns])
-    first = Window.partitionBy(key, "_slice").orderBy(*order)
-    kept = (
-        df.withColumn("_slice", F.pmod(row, F.lit(SLICES)))
-        .withColumn("_r", F.row_number().over(first))
-        .where(F.col("_r") <= F.lit(k))
-        .drop("_r", "_slice")
-    )
+    if k > GROUP_LIMIT:
+        row = F.xxhash64(*[F.col(c) for c in df.columns])
+        first = Window.partitionBy(key, "_slice").orderBy(*order)
+        df = (
+            df.withColumn("_slice", F.pmod(row, F.lit(SLICES)))
+            .withColumn("_r", F.row_number().over(first))
+            .where(F.col("_r") <= F.lit(k))
+            .drop("_r", "_slice")
+        )
     w = Window.partitionBy(key).orderBy(*order)
     return (
-        kept.withColumn("rank", F.row_number().over(w))
+        df.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= F.lit(k))
         .withColumn("rank", F.col("rank").cast("int"))
     )
 
 
+def rows_asked_for(index: DataFrame, key: str, asked: DataFrame) -> DataFrame:
+    """The index rows whose ``key`` (``word`` or ``book_id``) is in ``asked``.
+
+    Every asked key carries all slice numbers, so if the join has to shuffle, the rows
+    of a word that every book uses go to many tasks.
+    """
+    other = "book_id" if key == "word" else "word"
+    slices = F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))).alias("_slice")
+    keys = asked.select(key).distinct().select(key, slices)
+    sliced = index.withColumn("_slice", F.pmod(F.xxhash64(other), F.lit(SLICES)).cast("int"))
+    return sliced.join(keys, [key, "_slice"]).drop("_slice")
+
+
 def top_books_per_word(index: DataFrame, words: DataFrame, k: int = 10) -> DataFrame:
     """Word search for every word of ``words`` (column ``word``, matched exactly).
 
     Returns ``(word, rank, book_id, count)``; words without index rows give none.
-    The index is cut to each word's first ``k`` books before it meets the words,
-    so a word that every book uses never gathers in one task.
+    Only the rows of these words are ranked.
     """
     k = _check_k(k)
-    ranked = rank_within(index, "word", [F.desc("count"), F.asc("book_id")], k)
-    return ranked.join(words.select("word").distinct(), "word").select(
+    found = rows_asked_for(index, "word", words)
+    return rank_within(found, "word", [F.desc("count"), F.asc("book_id")], k).select(
         "word", "rank", "book_id", "count"
     )
 
@@ -115,10 +131,10 @@ def top_words_per_book(index: DataFrame, k: int = 10, books: DataFrame | None =
     Returns ``(book_id, rank, word, count)``; unknown ids give no rows.
     """
     k = _check_k(k)
-    ranked = rank_within(index, "book_id", [F.desc("count"), F.asc("word")], k)
-    if books is not None:
-        ranked = ranked.join(books.select("book_id").distinct(), "book_id")
-    return ranked.select("book_id", "rank", "word", "count")
+    found = index if books is None else rows_asked_for(index, "book_id", books)
+    return rank_within(found, "book_id", [F.desc("count"), F.asc("word")], k).select(
+        "book_id", "rank", "word", "count"
+    )
 
 
 def searched_words(requests: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +18,13 @@ from folio.operators.index import (
     explode_tokens,
     order_for_storage,
 )
+from folio.plans.harvest import harvest, is_archive, is_page, request_once
 from folio.sources.store import checkpoint_root, new_version, read_current, write_version
 from folio.sources.tables import INDEX_SCHEMA
 
+# Takes (url, attempt) rows and returns their replies, as harvests do.
+Request = Callable[[DataFrame], DataFrame]
+
 PROGRESS_SCHEMA = T.StructType(
     [T.StructField("batch", T.LongType()), T.StructField("folder", T.StringType())]
 )
@@ -138,6 +144,45 @@ def ingest_from_listings(
     return {"index": stored, **reports}
 
 
+def ingest_from_web(
+    urls: DataFrame,
+    root: str,
+    request_pages: Request = request_once,
+    request_archives: Request = request_once,
+    attempts: int | None = 5,
+) -> dict[str, DataFrame]:
+    """One run from listing urls to the stored word index.
+
+    Requests every listing ``url`` until a page arrives, then every archive that the
+    pages name until a readable one does, and stores the index of what arrived below
+    ``root``.  All replies are kept there, so a run that was stopped goes on with what
+    is missing, and the earlier index stays readable until the new one is complete.
+    A link listed twice counts twice; links that share a book id add up.
+
+    Returns ``index``, and as reports ``pages_without_fetch``, ``links_without_download``
+    and ``replies``, every stored reply without its body.
+    """
+    pages = harvest(urls, f"{root}/pages", request_pages, is_page(), attempts)
+    html = F.make_valid_utf8(F.col("body").cast("string")).alias("html")
+    listings = pages.select(F.col("fetch_id").alias("page_id"), "url", "status", "fetched_at", html)
+    manifest = links_ops.discover_manifest(listings)
+    wanted = manifest.select(F.col("book_url").alias("url"))
+    archives = harvest(wanted, f"{root}/archives", request_archives, is_archive(), attempts)
+
+    index, reports, counts = index_links(manifest, archives.where("usable"), root)
+    stored = store_index(index, f"{root}/index")
+    counts.unpersist()
+    asked = urls.where(F.col("url").isNotNull()).select("url").distinct()
+    fetches = pages.groupBy("url").agg(F.count(F.lit(1)).alias("fetches"), F.max("usable").alias("usable"))
+    without = asked.join(fetches, "url", "left").where(~F.coalesce("usable", F.lit(False)))
+    return {
+        "index": stored,
+        "pages_without_fetch": without.select("url", F.coalesce("fetches", F.lit(0)).alias("fetches")),
+        "links_without_download": reports["links_without_download"],
+        "replies": pages.unionByName(archives).drop("body"),
+    }
+
+
 def index_links(
     manifest: DataFrame, archives: DataFrame, root: str
 ) -> tuple[DataFrame, dict[str, DataFrame], DataFrame]:

@@ -10,6 +10,8 @@ row naming it to ``_commits``; that append is a single Spark write job, so a
 run that stops before it leaves the previous version current.  Readers take
 the highest committed version.  Old versions are never deleted by the writer:
 the folder came from the caller, and removing data is the caller's decision.
+Each version folder is plain Parquet: ``published_folder`` names the current one, and
+``superseded_folders`` those that may be removed.
 
 The same layout works on any Hadoop file system (local, HDFS, object stores),
 because it relies only on Spark's own job commit, not on renames.
@@ -80,9 +82,21 @@ def write_version(df: DataFrame, root: str) -> str:
     return version
 
 
+def published_folder(spark: SparkSession, root: str) -> str:
+    """The folder that holds exactly the current rows of the table at ``root``."""
+    return version_path(root, current_version(spark, root))
+
+
+def superseded_folders(spark: SparkSession, root: str) -> list[str]:
+    """Folders of the committed versions that a later one has replaced, oldest first."""
+    current = current_version(spark, root)
+    versions = _commits(spark, root).where(F.col("version") < current).select("version").distinct()
+    return [version_path(root, r["version"]) for r in versions.orderBy("version").collect()]
+
+
 def read_current(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """Read the latest committed version of the table at ``root``."""
-    return spark.read.schema(schema).parquet(version_path(root, current_version(spark, root)))
+    return spark.read.schema(schema).parquet(published_folder(spark, root))
 
 
 def work_root(spark: SparkSession, name: str) -> str:

@@ -18,8 +18,9 @@ from folio.operators import archives as arch
 from folio.operators import links
 from folio.operators.missing import trace_missing_books
 from folio.plans.harvest import harvest_archives
-from folio.plans.ingest import ingest_from_listings, ingest_new_books
+from folio.plans.ingest import ingest_from_listings, ingest_from_web, ingest_new_books
 from folio.sources.fetch import fetch_urls
+from folio.sources.store import published_folder, superseded_folders
 from folio.sources.tables import ARCHIVES_SCHEMA, LISTINGS_SCHEMA
 
 PREFIX = "http://m.example/"
@@ -353,3 +354,32 @@ def test_harvest_stops_at_the_first_usable_archive(spark, scratch):
     assert sorted(rows(stored, "url", "attempt", "status")) == expected
     assert rows(stored.where("url = 'a' AND attempt = 3"), "body") == [(good,)]
     assert asked == [2, 2, 2, 1, 0]
+
+
+def test_one_run_from_listing_urls_to_a_plain_index_folder(spark, scratch):
+    # A made-up web: pages and archives that fail at first, one listed twice, one never there.
+    mirror = links.MIRROR_PREFIX
+    page = "".join(f'<a href="{mirror}{i}.zip">' for i in ("1/7", "1/8", "1/7", "2/7", "gone")).encode()
+    words = _zip([("a.txt", b"Red fish, red")])
+    replies = {"http://c/1": [(503, None), (200, page)], "http://c/2": [(404, None)] * 3, f"{mirror}1/7.zip": [(200, words[:9]), (200, words)],
+               f"{mirror}1/8.zip": [(200, _zip([("b", b"red sea")]))], f"{mirror}2/7.zip": [(200, words)], f"{mirror}gone.zip": [(404, None)] * 3}
+    asked = []
+
+    def request(pending):
+        asked.extend(rows(pending))
+        return fetch_urls(pending, lambda url, attempt: replies[url][attempt - 1], retries=0)
+
+    urls = spark.createDataFrame([("http://c/1",), ("http://c/2",), ("http://c/1",)], "url string")
+    out = ingest_from_web(urls, scratch, request, request, attempts=3)
+    expected = [("7", "fish", 3), ("7", "red", 6), ("8", "red", 1), ("8", "sea", 1)]
+    assert sorted(rows(out["index"])) == expected
+    assert rows(out["pages_without_fetch"]) == [("http://c/2", 3)]
+    assert rows(out["links_without_download"], "book_id") == [("gone",)]
+    assert out["replies"].count() == len(asked) == len(set(asked)) == 12
+
+    first = published_folder(spark, f"{scratch}/index")
+    again = ingest_from_web(urls, scratch, request, request, attempts=3)
+    assert len(asked) == 12 and sorted(rows(again["index"])) == expected
+    plain = spark.read.parquet(published_folder(spark, f"{scratch}/index"))
+    assert plain.columns == ["book_id", "word", "count"] and sorted(rows(plain)) == expected
+    assert superseded_folders(spark, f"{scratch}/index") == [first]

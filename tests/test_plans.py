@@ -8,6 +8,7 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from folio.operators import search, similarity
 from folio.operators.index import build_word_index, list_indexed_books
@@ -64,6 +65,18 @@ def test_per_key_top_k_limits_before_the_shuffle(spark, root):
     assert "Partial" in text.split("WindowGroupLimit", 1)[1][:200] or text.count("WindowGroupLimit") >= 2
 
 
+def test_batch_searches_rank_only_what_was_asked(spark, root):
+    index = read_word_counts(spark, table_path(root, "word_counts"))
+    asked = spark.createDataFrame([("the",), ("lantern",)], "word string")
+    text = plan(search.top_books_per_word(index, asked, 10))
+    tree = text.split("\n\n", 1)[0]
+    assert tree.index("WindowGroupLimit") < tree.index("Join")  # what stands above runs later
+    keys = re.search(r"Left keys \[2\]: \[word#\d+, _slice#\d+\]", text)
+    assert keys, text
+    sliced = search.rows_asked_for(index, "word", asked.limit(1)).select(F.pmod(F.xxhash64("book_id"), F.lit(search.SLICES)))
+    assert sliced.distinct().count() > search.SLICES / 2
+
+
 def test_similar_books_never_forms_all_pairs(spark, root):
     index = read_word_counts(spark, table_path(root, "word_counts"))
     for df in (similarity.similar_books(index), similarity.minhash_similar_books(index)):
