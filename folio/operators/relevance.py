@@ -18,6 +18,14 @@ from folio.operators.search import _check_k, rank_within
 SATURATION = 1.2
 LENGTH_WEIGHT = 0.75
 
+BOOK_KEYWORDS_SQL = """
+WITH n AS (SELECT word, count(DISTINCT book_id) AS n FROM word_counts GROUP BY word),
+s AS (SELECT book_id, word, round(count * ln((SELECT count(DISTINCT book_id) FROM word_counts) / n), 6) AS score
+      FROM word_counts JOIN n USING (word))
+SELECT book_id, CAST(row_number() OVER (PARTITION BY book_id ORDER BY score DESC, word) AS INT) AS rank, word, score
+FROM s WHERE score <> 0 QUALIFY rank <= 10
+"""
+
 _WORDS = r"regexp_extract_all({}, '[\p{{L}}\p{{N}}_]+')"
 
 RELEVANT_BOOKS_SQL = f"""
@@ -135,3 +143,16 @@ def answer_phrase_searches(requests: DataFrame, corpus: DataFrame, k: int = 10)
     )
     ranked = rank_within(counted, "phrase", [F.desc("count"), F.asc("book_id")], k)
     return ranked.select("phrase", "rank", "book_id", "count")
+
+
+def book_keywords(index: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words that characterise each book: ``(book_id, rank, word, score)``.
+
+    A word's count weighs more the fewer books use it, and nothing if all do, so words
+    like "the" never lead.  Scores are rounded to six decimals; ties go to the word.
+    """
+    books = index.agg(F.count_distinct("book_id")).scalar()
+    used = index.groupBy("word").agg(F.count_distinct("book_id").alias("n"))
+    scored = index.join(used, "word").select("book_id", "word", F.round(F.col("count") * F.log(books / F.col("n")), 6).alias("score"))
+    ranked = rank_within(scored.where("score <> 0"), "book_id", [F.desc("score"), F.asc("word")], _check_k(k))
+    return ranked.select("book_id", "rank", "word", "score")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from folio.functions.text import duckdb_lower
 from folio.operators import archives as arch
 from folio.operators import links
-from folio.operators import approx, missing, ml, quality, relevance, search, similarity, stats
+from folio.operators import approx, encoded, frames, history, missing, ml, quality, relevance, search, similarity, stats
 from folio.operators import requests as req
 from folio.operators.index import (
     WORD_INDEX_SQL,
@@ -30,7 +30,9 @@ from folio.sources.tables import (
     read_book_texts,
     read_listings,
     read_search_requests,
+    read_table,
     read_word_counts,
+    SCHEMAS,
     spread_small_input,
     table_path,
 )
@@ -518,3 +520,37 @@ def search_one_word_by_edition(spark: SparkSession, root: str) -> DataFrame:
 def words_related_to_searches(spark: SparkSession, root: str) -> DataFrame:
     asked = search.searched_words(_requests(spark, root))
     return ml.related_words(asked, ml.word_vectors(_corpus(spark, root)), RESULT_SIZE)
+
+
+def texts_of_encoded_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Every text of the archives in other encodings, with reports of bad archives and charsets."""
+    archives = read_table(spark, table_path(root, "encoded_archives"), SCHEMAS["encoded_archives"])
+    out = encoded.extract_encoded_archives(spread_small_input(archives))
+    write_report(out["quarantine"], spark, "encoded-quarantine")
+    write_report(out["wrong_charsets"], spark, "wrong-charsets")
+    return out["texts"]
+
+
+def book_texts_without_frames(spark: SparkSession, root: str) -> DataFrame:
+    """The corpus without headers and licences, with a report of the frame lines found."""
+    corpus = _corpus(spark, root)
+    found = spark.read.parquet(write_report(frames.frame_lines(corpus), spark, "frame-lines"))
+    return frames.strip_book_frames(corpus, found)
+
+
+def current_downloads_of_requested_books(spark: SparkSession, root: str) -> DataFrame:
+    """What each book request could have found at its moment."""
+    return history.downloads_at_request(_requests(spark, root), _archives(spark, root))
+
+
+def searches_that_follow(spark: SparkSession, root: str) -> DataFrame:
+    """Which search follows which in a visit, with a stored table of the sessions."""
+    searches = read_table(spark, table_path(root, "visitor_searches"), SCHEMAS["visitor_searches"])
+    linked = spark.read.parquet(write_report(history.search_sessions(searches), spark, "session-searches"))
+    write_report(history.session_table(linked), spark, "search-sessions")
+    return history.follow_up_searches(linked)
+
+
+def keywords_of_books(spark: SparkSession, root: str) -> DataFrame:
+    """The words that set each indexed book apart from the others."""
+    return relevance.book_keywords(_index(spark, root), RESULT_SIZE)

@@ -61,12 +61,41 @@ SEARCH_REQUESTS_SCHEMA = T.StructType(
     ]
 )
 
+ENCODED_ARCHIVES_SCHEMA = T.StructType(
+    [
+        T.StructField("fetch_id", T.LongType()),
+        T.StructField("url", T.StringType()),
+        T.StructField("fetched_at", T.TimestampNTZType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("content_type", T.StringType()),
+        T.StructField("charset", T.StringType()),
+        T.StructField("content_length", T.LongType()),
+        T.StructField("body", T.BinaryType()),
+    ]
+)
+
+ANTHOLOGIES_SCHEMA = T.StructType(
+    [T.StructField("book_id", T.StringType()), T.StructField("content", T.StringType())]
+)
+
+VISITOR_SEARCHES_SCHEMA = T.StructType(
+    [
+        T.StructField("search_id", T.LongType()),
+        T.StructField("visitor_id", T.LongType()),
+        T.StructField("searched_at", T.TimestampNTZType()),
+        T.StructField("word", T.StringType()),
+    ]
+)
+
 SCHEMAS = {
     "listings": LISTINGS_SCHEMA,
     "archives": ARCHIVES_SCHEMA,
     "book_texts": BOOK_TEXTS_SCHEMA,
     "word_counts": INDEX_SCHEMA,
     "search_requests": SEARCH_REQUESTS_SCHEMA,
+    "encoded_archives": ENCODED_ARCHIVES_SCHEMA,
+    "anthologies": ANTHOLOGIES_SCHEMA,
+    "visitor_searches": VISITOR_SEARCHES_SCHEMA,
 }
 
 
