@@ -7,7 +7,7 @@ their words or word pairs, never search by book, and each answer is cut to its f
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from folio.functions.text import duckdb_lower, tokens
@@ -17,6 +17,8 @@ from folio.operators.search import _check_k, rank_within
 # much a long book is held back.
 SATURATION = 1.2
 LENGTH_WEIGHT = 0.75
+# Blocks of postings for each doubling of a word's count.
+LEVELS = 4
 
 BOOK_KEYWORDS_SQL = """
 WITH n AS (SELECT word, count(DISTINCT book_id) AS n FROM word_counts GROUP BY word),
@@ -70,6 +72,17 @@ def _word_searches(requests: DataFrame) -> DataFrame:
     return asked.select(tokens("word").alias("terms"))
 
 
+def _searches_by_word(requests: DataFrame) -> DataFrame:
+    """``(query, word)``: every word of every different search."""
+    return (
+        _word_searches(requests)
+        .select(F.array_sort(F.array_distinct("terms")).alias("terms"))
+        .where(F.size("terms") > 0)
+        .distinct()
+        .select(F.array_join("terms", " ").alias("query"), F.explode("terms").alias("word"))
+    )
+
+
 def search_by_relevance(requests: DataFrame, index: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most relevant books (BM25) of every logged word search.
 
@@ -79,13 +92,7 @@ def search_by_relevance(requests: DataFrame, index: DataFrame, k: int = 10) -> D
     score)``, scores rounded to six decimals and ties going to the smaller id.
     """
     k = _check_k(k)
-    searches = (
-        _word_searches(requests)
-        .select(F.array_sort(F.array_distinct("terms")).alias("terms"))
-        .where(F.size("terms") > 0)
-        .distinct()
-        .select(F.array_join("terms", " ").alias("query"), F.explode("terms").alias("word"))
-    )
+    searches = _searches_by_word(requests)
     sizes = index.groupBy("book_id").agg(F.sum("count").alias("size"))
     corpus = sizes.agg(F.struct(F.count(F.lit(1)).alias("books"), F.avg("size").alias("mean"))).scalar()
     used = index.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
@@ -102,6 +109,68 @@ def search_by_relevance(requests: DataFrame, index: DataFrame, k: int = 10) -> D
     return ranked.select("query", "rank", "book_id", "score")
 
 
+def write_posting_blocks(index: DataFrame, root: str) -> None:
+    """Store the index for relevance searches that read only what can matter.
+
+    A posting is a book that uses a word, with the relevance this gives it.  Postings of
+    a word are kept in blocks of nearly equal relevance, in a folder for each ``level``;
+    higher levels hold more relevant ones.  A small table says how many postings a block
+    has, and the least and most relevance among them.
+    """
+    spark = index.sparkSession
+    sizes = index.groupBy("book_id").agg(F.sum("count").alias("size"))
+    corpus = sizes.agg(F.struct(F.count(F.lit(1)).alias("books"), F.avg("size").alias("mean"))).scalar()
+    held_back = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * F.col("size") / corpus.getField("mean"))
+    gain = F.col("count") * (SATURATION + 1) / (F.col("count") + held_back)
+    level = F.floor(LEVELS * F.log2(1 + F.col("count") / held_back)).cast("int")  # grows with gain
+    postings = index.join(sizes, "book_id").select("word", "book_id", gain.alias("gain"), level.alias("level"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (
+        postings.repartitionByRange(parts, "level", "word", "book_id")
+        .sortWithinPartitions("level", "word").write.partitionBy("level").parquet(f"{root}/postings")
+    )
+    blocks = spark.read.parquet(f"{root}/postings").groupBy("word", "level").agg(
+        F.count(F.lit(1)).alias("n"), F.min("gain").alias("least"), F.max("gain").alias("most")
+    )
+    total = blocks.groupBy("word").agg(F.sum("n").alias("used"))
+    rarity = F.log(1 + (corpus.getField("books") - F.col("used") + 0.5) / (F.col("used") + 0.5))
+    blocks.join(total, "word").select("word", "level", "n", "least", "most", rarity.alias("rarity")).write.parquet(f"{root}/blocks")
+
+
+def blocks_that_matter(searches: DataFrame, blocks: DataFrame, k: int) -> DataFrame:
+    """``(query, word, level, rarity)`` of the blocks that can hold one of the first ``k`` books.
+
+    If a word of a search has ``k`` postings of some level or above, the ``k`` best books
+    score at least that much.  A block is needed only if its best relevance, together
+    with the best that the search's other words give to any book, reaches this.  A search
+    of one word skips most; the more its words can add, the fewer blocks are ruled out.
+    """
+    better = Window.partitionBy("word").orderBy(F.desc("level"))
+    ranked = blocks.withColumn("sure", F.when(F.sum("n").over(better) >= k, F.col("least") * F.col("rarity")))
+    ranked = ranked.withColumn("most", F.col("most") * F.col("rarity"))
+    words = searches.join(ranked.groupBy("word").agg(F.max("sure").alias("sure"), F.max("most").alias("most")), "word")
+    reach = words.groupBy("query").agg(F.max("sure").alias("wanted"), F.sum("most").alias("all"))
+    each = words.select("query", "word", F.col("most").alias("own")).join(reach, "query").join(ranked.select("word", "level", "rarity", "most"), "word")
+    enough = F.col("most") + F.col("all") - F.col("own") >= F.coalesce("wanted", F.lit(0.0)) - 0.00001  # scores are rounded
+    return each.where(enough).select("query", "word", "level", "rarity")
+
+
+def search_posting_blocks(requests: DataFrame, root: str, k: int = 10) -> DataFrame:
+    """The rows of ``search_by_relevance``, from the stored blocks that can matter.
+
+    All postings of a book among the first ``k`` lie in such blocks, so its score is
+    complete; books that miss some could not have come so far.
+    """
+    spark = requests.sparkSession
+    k = _check_k(k)
+    needed = blocks_that_matter(_searches_by_word(requests), spark.read.parquet(f"{root}/blocks"), k)
+    postings = spark.read.parquet(f"{root}/postings")
+    scored = postings.join(needed, ["level", "word"]).groupBy("query", "book_id").agg(
+        F.round(F.sum(F.col("rarity") * F.col("gain")), 6).alias("score")
+    )
+    return rank_within(scored, "query", [F.desc("score"), F.asc("book_id")], k).select("query", "rank", "book_id", "score")
+
+
 def answer_phrase_searches(requests: DataFrame, corpus: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` books that contain each logged phrase most often.
 

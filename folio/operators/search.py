@@ -469,3 +469,41 @@ def sql_search_book(spark, view: str, book_id: str, k: int = 10) -> DataFrame:
     if book_id is None or exists.isEmpty():
         raise UnknownBook(f"book id {book_id!r} is not indexed")
     return spark.sql(BOOK_SEARCH_STATEMENT, args={"view": view, "book": book_id, "k": k})
+
+
+# The word search as a SQL table function.  Calls that come from a table meet the index
+# on their words first, and only the rows found are ranked.
+WORD_SEARCH_FUNCTION = """
+CREATE OR REPLACE TEMPORARY FUNCTION {name}(wanted STRING, k INT)
+RETURNS TABLE (rank INT, book_id STRING, count BIGINT)
+RETURN SELECT rank, book_id, count FROM (
+  SELECT CAST(row_number() OVER (ORDER BY count DESC, book_id) AS INT) AS rank, book_id, count
+  FROM {view} WHERE word = lower({name}.wanted))
+WHERE rank <= {name}.k
+"""
+
+SEARCH_CALLS_STATEMENT = """
+SELECT c.word, c.max_rows, r.rank, r.book_id, r.count
+FROM {calls} AS c, LATERAL word_search(c.word, c.max_rows) AS r
+"""
+
+
+def register_word_search(index: DataFrame, name: str = "word_search", view: str = "searched_word_counts") -> str:
+    """Make the word search over ``index`` callable by ``name`` from SQL.
+
+    ``SELECT * FROM word_search('Lantern', 10)`` gives the rows of ``search_word``, with
+    their rank; a NULL word, a NULL k or one below 1 gives none.  ``LATERAL`` joins the
+    function with a table of calls.  ``name`` and ``view`` are plain identifiers.
+    """
+    if not (name.isidentifier() and view.isidentifier()):
+        raise ValueError(f"not an identifier: {name!r}, {view!r}")
+    register_index(index, view)
+    index.sparkSession.sql(WORD_SEARCH_FUNCTION.format(name=name, view=view))
+    return name
+
+
+def answer_search_calls(requests: DataFrame, index: DataFrame) -> DataFrame:
+    """One SQL statement that joins every different word search with the function's answer."""
+    register_word_search(index)
+    calls = requests.where("kind = 'word'").select("word", "max_rows").distinct()
+    return index.sparkSession.sql(SEARCH_CALLS_STATEMENT, calls=calls)

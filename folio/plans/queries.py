@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from folio.functions.text import duckdb_lower
 from folio.operators import archives as arch
 from folio.operators import links
-from folio.operators import approx, encoded, frames, history, missing, ml, quality, relevance, search, similarity, stats
+from folio.operators import approx, encoded, frames, history, missing, phrases, ml, quality, relevance, search, similarity, stats
 from folio.operators import requests as req
 from folio.operators.index import (
     WORD_INDEX_SQL,
@@ -155,6 +155,14 @@ ORDER BY count DESC, book_id LIMIT {RESULT_SIZE}
 """
 
 
+SEARCH_CALLS_SQL = f"""
+WITH calls AS (SELECT DISTINCT word, max_rows FROM search_requests WHERE kind = 'word'),
+r AS (SELECT word, CAST(row_number() OVER (PARTITION BY word ORDER BY count DESC, book_id) AS INT) AS rank, book_id, count
+      FROM word_counts)
+SELECT calls.word, max_rows, rank, book_id, count FROM calls JOIN r ON r.word = {duckdb_lower("calls.word")} AND rank <= max_rows
+"""
+
+
 def _listings(spark: SparkSession, root: str) -> DataFrame:
     return read_listings(spark, table_path(root, "listings"))
 
@@ -554,3 +562,26 @@ def searches_that_follow(spark: SparkSession, root: str) -> DataFrame:
 def keywords_of_books(spark: SparkSession, root: str) -> DataFrame:
     """The words that set each indexed book apart from the others."""
     return relevance.book_keywords(_index(spark, root), RESULT_SIZE)
+
+
+def calls_of_search_function(spark: SparkSession, root: str) -> DataFrame:
+    """The word search as a table function, joined with all logged calls in SQL."""
+    return search.answer_search_calls(_requests(spark, root), _index(spark, root))
+
+
+def relevant_books_from_blocks(spark: SparkSession, root: str) -> DataFrame:
+    """The most relevant books of every search, from stored blocks that can matter."""
+    folder = work_root(spark, "posting-blocks")
+    relevance.write_posting_blocks(_index(spark, root), folder)
+    return relevance.search_posting_blocks(_requests(spark, root), folder, RESULT_SIZE)
+
+
+def phrases_of_corpus(spark: SparkSession, root: str) -> DataFrame:
+    """Set phrases of the corpus and its anthologies."""
+    quoting = read_table(spark, table_path(root, "anthologies"), SCHEMAS["anthologies"])
+    return phrases.set_phrases(_corpus(spark, root).select("book_id", "content").unionByName(quoting))
+
+
+def snippets_of_search_results(spark: SparkSession, root: str) -> DataFrame:
+    """The passage behind each of the first results of every searched word."""
+    return phrases.search_snippets(_requests(spark, root), _corpus(spark, root), RESULT_SIZE)
