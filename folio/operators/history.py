@@ -36,7 +36,7 @@ def with_latest(rows: DataFrame, key: str, time: str, order: list[str], value: s
     )
 
 
-def _micros(time: str) -> Column:
+def clock_micros(time: str) -> Column:
     """Microseconds since 1970, read off the clock without any time zone."""
     seconds = F.date_diff(F.to_date(time), F.lit("1970-01-01").cast("date")).cast("long") * 86_400 + F.hour(time) * 3600 + F.minute(time) * 60
     return seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), time) * 1_000_000).cast("long")
@@ -63,7 +63,7 @@ def downloads_at_request(requests: DataFrame, archives: DataFrame) -> DataFrame:
     )
     both = loaded.unionByName(asked, allowMissingColumns=True)
     found = with_latest(both, "book_id", "at", ["asks", "id"], "download", "current").where("asks = 1")
-    age = (_micros("at") - _micros("current.fetched_at")) / 1_000_000
+    age = (clock_micros("at") - clock_micros("current.fetched_at")) / 1_000_000
     return found.select(F.col("id").alias("request_id"), "book_id", F.col("at").alias("requested_at"), "current.*", age.alias("age_seconds"))
 
 
