@@ -9,11 +9,11 @@ import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folio.functions import ship_with_tasks
-from folio.functions.text import tokens
+from folio.functions.text import TOKEN_PATTERN, lower_text
 
 ship_with_tasks(sys.modules[__name__])
 
@@ -25,8 +25,7 @@ LEAST_TOKENS = 4
 SHARE = 10
 
 
-def _bare(line: str) -> Column:
-    return F.regexp_replace(line, f"^[{AROUND}]+|[{AROUND}]+$", "")
+_WORDY = f"(?:{TOKEN_PATTERN}{TOKEN_PATTERN.replace('[', '[^', 1)}){{{LEAST_TOKENS - 1}}}{TOKEN_PATTERN[:-1]}"
 
 
 def frame_lines(corpus: DataFrame) -> DataFrame:
@@ -36,11 +35,11 @@ def frame_lines(corpus: DataFrame) -> DataFrame:
     others close a frame.  Repeated rows count towards the place of a line, not
     towards its number of books.
     """
-    lines = F.split("content", "\n")
-    each = corpus.select("book_id", F.size(lines).alias("n"), F.posexplode(lines).alias("i", "raw")).select(
-        "book_id", _bare("raw").alias("line"), (2 * F.col("i") < F.col("n")).cast("int").alias("early")
+    cut = corpus.select("book_id", F.split("content", "\n").alias("lines")).withColumn("n", F.size("lines"))
+    each = cut.select("book_id", "n", F.posexplode("lines").alias("i", "raw")).select(
+        "book_id", F.btrim("raw", F.lit(AROUND)).alias("line"), (2 * F.col("i") < F.col("n")).cast("int").alias("early")
     )
-    per_book = each.where(F.size(tokens("line")) >= LEAST_TOKENS).groupBy("line", "book_id").agg(
+    per_book = each.where(lower_text("line").rlike(_WORDY)).groupBy("line", "book_id").agg(
         F.sum("early").alias("early"), F.count(F.lit(1)).alias("times")
     )
     per_line = per_book.groupBy("line").agg(

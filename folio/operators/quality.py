@@ -121,7 +121,8 @@ def validate_corpus(corpus: DataFrame) -> DataFrame:
         F.max("no_tokens").alias("no_tokens"),
     )
     per_book = variants.groupBy("book_id").agg(F.count(F.lit(1)).alias("variants"))
-    flagged = variants.join(per_book, "book_id")
+    per_book = per_book.withColumnRenamed("book_id", "counted_id")
+    flagged = variants.join(per_book, variants["book_id"].eqNullSafe(per_book["counted_id"]))
     rules = F.array(
         F.when(F.col("null_content"), F.lit("null_content")),
         F.when(F.col("no_tokens"), F.lit("no_tokens")),

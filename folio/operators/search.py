@@ -70,7 +70,7 @@ def search_book(index: DataFrame, book_id: str, k: int = 10) -> DataFrame:
 
 
 # Tasks that share the index rows of one asked word or book.
-SLICES = 64
+SLICES = 16
 # Up to this k, Spark cuts each map task's rows to a key's first k before the shuffle.
 GROUP_LIMIT = 1000
 

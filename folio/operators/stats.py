@@ -87,7 +87,9 @@ def book_token_stats(corpus: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("distinct_words"),
         )
     )
-    return sizes.join(words, "book_id", "left").select(
+    words = words.withColumnRenamed("book_id", "counted_id")
+    # Rows without an id are counted together, like those of a book.
+    return sizes.join(words, sizes["book_id"].eqNullSafe(words["counted_id"]), "left").select(
         "book_id",
         "rows",
         "chars",
@@ -100,7 +102,7 @@ def book_token_totals(corpus: DataFrame) -> DataFrame:
     """Per corpus book id: its number of tokens (0 for a book without any)."""
     lines = corpus.select("book_id", F.explode_outer(F.split("content", "\n")).alias("line"))
     return lines.groupBy("book_id").agg(
-        F.sum(F.coalesce(F.size(tokens("line")), F.lit(0))).cast("long").alias("tokens")
+        F.sum(F.size(F.coalesce(tokens("line"), F.array().cast("array<string>")))).cast("long").alias("tokens")
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from folio.functions.text import duckdb_lower
 from folio.operators import archives as arch
 from folio.operators import links
-from folio.operators import approx, encoded, frames, history, missing, phrases, ml, quality, relevance, search, similarity, stats
+from folio.operators import approx, encoded, forms, frames, history, missing, phrases, quotations, ml, quality, relevance, search, similarity, stats
 from folio.operators import requests as req
 from folio.operators.index import (
     WORD_INDEX_SQL,
@@ -585,3 +585,16 @@ def phrases_of_corpus(spark: SparkSession, root: str) -> DataFrame:
 def snippets_of_search_results(spark: SparkSession, root: str) -> DataFrame:
     """The passage behind each of the first results of every searched word."""
     return phrases.search_snippets(_requests(spark, root), _corpus(spark, root), RESULT_SIZE)
+
+
+def passages_quoted_by_anthologies(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of the corpus that anthologies quote, also with some words changed."""
+    quoting = read_table(spark, table_path(root, "anthologies"), SCHEMAS["anthologies"])
+    return quotations.quoted_passages(quoting, _corpus(spark, root))
+
+
+def forms_of_indexed_words(spark: SparkSession, root: str) -> DataFrame:
+    """The other forms of every indexed word, by endings learnt from the vocabulary."""
+    vocabulary = _index(spark, root).select("word").distinct()
+    vocabulary = spark.read.parquet(write_report(vocabulary, spark, "vocabulary"))
+    return forms.word_forms(vocabulary, forms.learn_endings(vocabulary))
