@@ -21,7 +21,7 @@ PLAUSIBLE = {
         f"|(?<![^\\s(])[àáéèíóúöÀÁÉÈÍÓÚÖ](?![^\\s,.;:!?)])|[{_MARKS}]"
     ),
     "windows-1253": re.compile(f"(?<![A-Za-zΆ-ώ])[Ά-Ϋ]*[ά-ώΐΰ]+(?![A-Za-zΆ-ώ])|(?<![A-Za-zΆ-ώ])[Ά-Ϋ]+(?![A-Za-zΆ-ώ])|[{_MARKS}]"),
-    "gb18030": re.compile("(?<![A-Za-z])[一-鿿　-〿＀-￯—…“”‘’·]+(?![A-Za-z])"),
+    "gb18030": re.compile("(?<![A-Za-z])[一-鿿\u3000-\u303f\uff00-\uffef—…“”‘’·]+(?![A-Za-z])"),
 }
 
 
@@ -45,7 +45,7 @@ def decode_text(data: bytes) -> tuple[str, str]:
         kind = "utf-16-le" if data[1::2].count(0) >= data[::2].count(0) else "utf-16-be"
         return "utf-16", data.decode(kind, "ignore")
     try:
-        return "utf-8", data.decode("utf-8").removeprefix("﻿")
+        return "utf-8", data.decode("utf-8").removeprefix("\ufeff")
     except UnicodeDecodeError:
         pass
     best = (-1.0, "windows-1252", None)
@@ -64,6 +64,6 @@ def declared_wrongly(data: bytes, charset: str | None, text: str) -> bool | None
     if not charset or not charset.strip():
         return None
     try:
-        return data.decode(charset.strip()).removeprefix("﻿") != text
+        return data.decode(charset.strip()).removeprefix("\ufeff") != text
     except (LookupError, UnicodeDecodeError):
         return True

@@ -89,7 +89,7 @@ def test_book_frames_match_a_direct_pass(spark, data_dir, name):
 
 
 def test_a_planted_frame_goes_and_no_line_of_the_book_does(spark):
-    header, licence = "﻿  This text is free for all \r", "End of this free text. Licence follows"
+    header, licence = "\ufeff  This text is free for all \r", "End of this free text. Licence follows"
     bodies = [f"Chapter {i}\n\n{'A line that only this book has ' + str(i)}\n7" for i in range(30)]
     data = [(str(i), None, f"{header}\nTitle {i}\n{header.strip()}\n{b}\n{licence}\nPlease read the terms" if i % 5 else b) for i, b in enumerate(bodies)]
     corpus = spark.createDataFrame([*data, ("x", None, None), ("y", None, "")], BOOK_TEXTS_SCHEMA)
