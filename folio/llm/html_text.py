@@ -64,7 +64,9 @@ _ENDS = {
 _CELL_WALLS = frozenset(("table", "td", "th", "caption"))
 _SPACE = " \t\n\r\f"
 _GAP = re.compile(r"[ \t\n\r\f]+")
-_HIDDEN = re.compile(r"(?:^|;)\s*display\s*:\s*none|(?:^|;)\s*visibility\s*:\s*(?:hidden|collapse)", re.I)
+_GONE = re.compile(r"(?:^|;)\s*display\s*:\s*none", re.I)
+_VISIBILITY = re.compile(r"(?:^|;)\s*visibility\s*:\s*(visible|hidden|collapse)", re.I)
+_WHOLE = re.compile(r"\s*([+-]?[0-9]{1,9})")
 #: A cell longer than this does not widen its column; its text stays whole.
 WIDEST_COLUMN = 40
 
@@ -96,12 +98,24 @@ class Element:
             return False
         if self.drawing and self.tag in UNDRAWN:
             return False
-        if self.drawing == "svg" and (
-            self.attrs.get("display") == "none" or self.attrs.get("visibility") in ("hidden", "collapse")
-        ):
+        if self.drawing == "svg" and self.attrs.get("display") == "none":
             return False
         style = self.attrs.get("style")
-        return not (style and _HIDDEN.search(style))
+        return not (style and _GONE.search(style))
+
+    def visible(self, around: bool) -> bool:
+        """Whether its text can be seen; parts follow what is ``around`` them unless they say otherwise."""
+        style = self.attrs.get("style")
+        said = _VISIBILITY.findall(style) if style else []
+        if self.drawing == "svg" and self.attrs.get("visibility") and not said:
+            said = [self.attrs["visibility"]]
+        return said[-1].lower() == "visible" if said else around
+
+    def shown_children(self) -> list[Element | str]:
+        """The children, or only the summary of ``details`` that are closed."""
+        if self.tag != "details" or "open" in self.attrs:
+            return self.children
+        return [c for c in self.children if not isinstance(c, str) and c.tag == "summary"][:1]
 
 
 class TreeBuilder(HTMLParser):
@@ -232,6 +246,30 @@ def _span(node: Element, name: str) -> int:
     return min(max(int(value), 1), 1000) if value.isascii() and value.isdigit() and len(value) < 7 else 1
 
 
+def _number(node: Element, name: str, otherwise: int) -> int:
+    """The whole number that an attribute starts with."""
+    found = _WHOLE.match(node.attrs.get(name) or "")
+    return int(found[1]) if found else otherwise
+
+
+def _fill_spanned(rows: list[list[tuple[str, int, int]]]) -> list[list[tuple[str, int]]]:
+    """Rows of (text, columns, rows spanned), with empty cells below those that reach down."""
+    filled: list[list[tuple[str, int]]] = []
+    taken: dict[int, int] = {}  # column: the first row that is free again
+    for number, row in enumerate(rows):
+        at, cells = 0, []
+        for text, across, down in row:
+            while taken.get(at, 0) > number:
+                cells.append(("", 1))
+                at += 1
+            cells.append((text, across))
+            if down > 1:
+                taken.update(dict.fromkeys(range(at, at + across), number + down))
+            at += across
+        filled.append(cells)
+    return filled
+
+
 def _table_lines(rows: list[list[tuple[str, int]]]) -> Iterator[str]:
     """Rows of (text, columns spanned) as lines with aligned columns."""
     widths: dict[int, int] = {}
@@ -259,13 +297,14 @@ def render(root: Element) -> str:
     """The visible text below ``root``.  Walks with a stack, so depth has no limit."""
     out, outer = _Lines(), []
     lists: list[list] = []
-    tables: list[list[list[tuple[str, int]]]] = []
-    kept = 0
+    tables: list[list[list[tuple[str, int, int]]]] = []
+    kept, visible = 0, [True]
     work: list[tuple[str, object]] = [("node", root)]
     while work:
         step, item = work.pop()
         if step == "text":
-            out.text(item, kept > 0)
+            if visible[-1]:
+                out.text(item, kept > 0)
             continue
         node = item
         tag = node.tag
@@ -273,8 +312,9 @@ def render(root: Element) -> str:
             if not node.shown():
                 continue
             if tag == "br":
-                out.new_line(force=True)
+                out.new_line(force=visible[-1])
                 continue
+            visible.append(node.visible(visible[-1]))
             if tag in ("td", "th") and tables:
                 if not tables[-1]:
                     tables[-1].append([])
@@ -291,22 +331,23 @@ def render(root: Element) -> str:
             elif tag in ("pre", "textarea"):
                 kept += 1
             elif tag in ("ul", "ol", "menu", "dl"):
-                lists.append([tag, 0])
+                lists.append([tag, _number(node, "start", 1) - 1])
             elif tag == "li":
                 kind = lists[-1] if lists else ["ul", 0]
-                kind[1] += 1
+                kind[1] = _number(node, "value", kind[1] + 1)
                 indent = "  " * max(min(len(lists), 20) - 1, 0)
                 out.marker = indent + (f"{kind[1]}. " if kind[0] == "ol" else "- ")
             work.append(("end", node))
-            work.extend(("text" if isinstance(c, str) else "node", c) for c in reversed(node.children))
+            work.extend(("text" if isinstance(c, str) else "node", c) for c in reversed(node.shown_children()))
             continue
+        visible.pop()
         if tag in ("td", "th") and tables:
             text = out.result()
             out = outer.pop()
-            tables[-1][-1].append((text, _span(node, "colspan")))
+            tables[-1][-1].append((text, _span(node, "colspan"), _span(node, "rowspan")))
             continue
         if tag == "table":
-            for line in _table_lines(tables.pop()):
+            for line in _table_lines(_fill_spanned(tables.pop())):
                 out._add(line)
                 out.new_line()
         elif tag in ("pre", "textarea"):
