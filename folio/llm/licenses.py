@@ -20,8 +20,10 @@ from folio.llm.words import plain_words, utf8_column
 #: How freely a licence lets a text be reused: 1 for no conditions, 0 for no permission.
 OPENNESS = {
     "public-domain": 1.0, "cc0": 1.0, "unlicense": 1.0, "0bsd": 1.0,
-    "mit": 0.9, "bsd": 0.9, "isc": 0.9, "zlib": 0.9, "apache": 0.9, "cc-by": 0.9,
-    "mpl": 0.6, "lgpl": 0.6, "epl": 0.6, "cc-by-sa": 0.5, "gpl": 0.4, "agpl": 0.3,
+    "wtfpl": 1.0, "mit": 0.9, "bsd": 0.9, "isc": 0.9, "zlib": 0.9, "apache": 0.9, "bsl": 0.9,
+    "postgresql": 0.9, "psf": 0.9, "cc-by": 0.9, "artistic": 0.7, "ofl": 0.7,
+    "mpl": 0.6, "lgpl": 0.6, "epl": 0.6, "cddl": 0.6, "cc-by-sa": 0.5, "odbl": 0.5, "eupl": 0.5,
+    "gfdl": 0.4, "gpl": 0.4, "agpl": 0.3,
     "cc-by-nd": 0.2, "cc-by-nc": 0.2, "other": 0.1, "reserved": 0.0,
 }
 #: Words of a notice and the licence they name.
@@ -41,13 +43,41 @@ NOTICES = {
     "cc by nd": "cc-by-nd",
     "cc0": "cc0",
     "public domain": "public-domain",
+    "creative commons zero": "cc0",
+    "creative commons attribution": "cc-by",
+    "creative commons attribution sharealike": "cc-by-sa",
+    "creative commons attribution share alike": "cc-by-sa",
+    "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution non commercial": "cc-by-nc",
+    "creative commons attribution noderivatives": "cc-by-nd",
+    "creative commons attribution noderivs": "cc-by-nd",
+    "creative commons attribution no derivatives": "cc-by-nd",
+    "library general public license": "lgpl",
+    "gnu general public license": "gpl",
+    "gnu gpl": "gpl",
+    "gnu lgpl": "lgpl",
+    "gnu agpl": "agpl",
+    "gnu free documentation license": "gfdl",
+    "free and unencumbered software released into the public domain": "unlicense",
+    "permission to use copy modify and or distribute this software for any purpose": "isc",
+    "zlib license": "zlib",
+    "boost software license": "bsl",
+    "postgresql license": "postgresql",
+    "python software foundation license": "psf",
+    "artistic license": "artistic",
+    "sil open font license": "ofl",
+    "common development and distribution license": "cddl",
+    "open database license": "odbl",
+    "european union public licence": "eupl",
+    "do what the fuck you want to public license": "wtfpl",
 }
 TAG = "spdx license identifier"
 _EXPRESSION = re.compile(r"(?i)spdx-license-identifier\s*:([^\r\n]*)")
 _TOKEN = re.compile(r"[ \t]*([()]|[A-Za-z0-9][A-Za-z0-9.+:_-]*)")
 _RANK = {"or": 1, "and": 2, "with": 3}
 _FAMILIES = ("cc-by-nc", "cc-by-nd", "cc-by-sa", "cc-by", "cc0", "lgpl", "agpl", "gpl", "mit", "0bsd",
-             "bsd", "isc", "zlib", "apache", "mpl", "epl", "unlicense")
+             "bsd", "isc", "zlib", "apache", "mpl", "epl", "unlicense", "bsl", "postgresql", "psf", "artistic",
+             "ofl", "cddl", "odbl", "eupl", "gfdl", "wtfpl")
 
 
 def licence_family(identifier: str) -> str:
@@ -134,8 +164,9 @@ def scan_licences(documents: DataFrame, phrases: Mapping[str, str], text: str =
     ``key``; ``n_words``; ``phrase_starts``, the word positions where a phrase of
     ``phrases`` stands, in order; ``phrase_labels``; ``labels`` with those of
     notices and expressions too (both distinct and sorted); and ``openness``, the
-    least of all statements found, 0 when a text states nothing.  A NULL text
-    counts as empty.  Texts stay in the tasks that read them.
+    least of all statements found, 0 when a text states nothing.  A phrase inside a
+    longer one, such as "general public license" after "lesser", has its label but
+    no say in ``openness``.  A NULL text counts as empty.  Texts stay in the tasks that read them.
     """
     wanted = tuple(phrases.items())
     notices = tuple((p, label) for p, label in NOTICES.items() if p not in phrases)
@@ -146,7 +177,7 @@ def scan_licences(documents: DataFrame, phrases: Mapping[str, str], text: str =
     def statements(raw: bytes | None, automaton: ahocorasick.Automaton) -> tuple:
         words = plain_words(raw)
         line = f" {b' '.join(words).decode('utf-8', 'replace')} "
-        starts, own, labels, grades = [], set(), set(), []
+        starts, own, labels, grades, stated = [], set(), set(), [], []
         seen = before = 0
         for end, (length, phrase, label) in automaton.iter(line):
             before += line.count(" ", seen, end)
@@ -162,7 +193,12 @@ def scan_licences(documents: DataFrame, phrases: Mapping[str, str], text: str =
                 starts.append(before - length)
                 own.add(("label", label))
             labels.add(label)
-            grades.append(OPENNESS.get(label, OPENNESS["other"]))
+            stated.append((before - length, -before, label))
+        reach = 0
+        for _, end, label in sorted(stated):
+            if -end > reach:  # not inside a longer phrase
+                reach = -end
+                grades.append(OPENNESS.get(label, OPENNESS["other"]))
         mine = sorted(x[1] for x in own if x != "tag")
         return len(words), sorted(starts), mine, sorted(labels), min(grades, default=0.0)
 
