@@ -100,11 +100,15 @@ class BlockIndex:
             self.read[word] = np.cumsum(np.frombuffer(self.steps[word], "<u4"), dtype=np.int64)
         return self.read[word]
 
+    def rarest_first(self, phrase: list[bytes]) -> list[int]:
+        """Places in ``phrase``, from that of its rarest word on."""
+        return sorted(range(len(phrase)), key=lambda i: len(self.steps[phrase[i]]))
+
     def starts(self, phrase: list[bytes], slack: int = 0) -> np.ndarray:
         """Positions where ``phrase`` starts, each word at most ``slack`` places off."""
         if any(word not in self.steps for word in phrase):
             return np.empty(0, np.int64)
-        rarest = sorted(range(len(phrase)), key=lambda i: len(self.steps[phrase[i]]))
+        rarest = self.rarest_first(phrase)
         starts = self.positions(phrase[rarest[0]]) - rarest[0]
         for offset in rarest[1:]:
             if not len(starts):
@@ -133,6 +137,7 @@ def _block_search(sent: Broadcast, window: int, slack: int) -> Callable[[tuple,
                 near = index.starts(phrase, slack)
                 if len(near):
                     exact = index.starts(phrase)
+                    near = near + index.rarest_first(phrase)[0]  # where its rarest word stands, surely inside the document
                     found.append((item, len(phrase), exact.astype("<i8").tobytes(), near.astype("<i8").tobytes()))
         table = pd.DataFrame(found, columns=["item", "width", "exact", "near"])
         table.insert(0, "block", group[0])
