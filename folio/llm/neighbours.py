@@ -10,7 +10,7 @@ vectors, and ranks those by their exact distance.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -19,44 +19,49 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from folio.sources.store import work_root
+
 #: Bytes of query vectors sent to the tasks at once.
 QUERY_BLOCK_BYTES = 8 << 20
+#: A stored forest: its vectors' length, and the bytes of its arrays.
+FOREST = "size int, ids binary, vectors binary, ordered binary, strings binary"
 
 
-class PrefixForest:
-    """Sorted arrays of hash strings over the rows of ``vectors``.
+def hash_strings(vectors: np.ndarray, trees: int, depth: int, seed: int) -> np.ndarray:
+    """Hash strings, one row per tree, as integers whose order is the strings'.
 
     A symbol is the axis, and its side, nearest to a vector after a random
     rotation; it fits in 16 bits, and ``depth`` of them make a string.
     """
+    size = vectors.shape[1]
+    random = np.random.default_rng(seed)
+    rotations = np.linalg.qr(random.standard_normal((trees, depth, size, size)))[0]
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    codes = np.zeros((trees, len(vectors)), np.uint64)
+    for tree, levels in enumerate(rotations):
+        for rotation in levels:
+            turned = unit @ rotation
+            axis = np.abs(turned).argmax(axis=1)
+            side = np.take_along_axis(turned, axis[:, None], axis=1)[:, 0] > 0
+            codes[tree] = codes[tree] << np.uint64(16) | (axis * 2 + side).astype(np.uint64)
+    return codes
+
+
+class PrefixForest:
+    """Sorted arrays of hash strings, one for each tree, and the rows they belong to."""
 
-    def __init__(self, vectors: np.ndarray, trees: int, depth: int, seed: int) -> None:
-        self.depth, self.vectors = depth, vectors
-        self.rotations = self._rotations(vectors.shape[1], trees, depth, seed)
-        codes = self.strings(vectors)
-        self.order = np.argsort(codes, axis=1, kind="stable")
-        self.sorted = np.take_along_axis(codes, self.order, axis=1)
-
-    @staticmethod
-    def _rotations(size: int, trees: int, depth: int, seed: int) -> np.ndarray:
-        random = np.random.default_rng(seed)
-        return np.linalg.qr(random.standard_normal((trees, depth, size, size)))[0]
-
-    def strings(self, vectors: np.ndarray) -> np.ndarray:
-        """Hash strings, one row per tree, as integers whose order is the strings'."""
-        unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-        codes = np.zeros((len(self.rotations), len(vectors)), np.uint64)
-        for tree, levels in enumerate(self.rotations):
-            for rotation in levels:
-                turned = unit @ rotation
-                axis = np.abs(turned).argmax(axis=1)
-                side = np.take_along_axis(turned, axis[:, None], axis=1)[:, 0] > 0
-                codes[tree] = codes[tree] << np.uint64(16) | (axis * 2 + side).astype(np.uint64)
-        return codes
+    def __init__(self, order: np.ndarray, strings: np.ndarray, depth: int) -> None:
+        self.order, self.sorted, self.depth = order, strings, depth
+
+    @classmethod
+    def grow(cls, vectors: np.ndarray, trees: int, depth: int, seed: int) -> PrefixForest:
+        codes = hash_strings(vectors, trees, depth, seed)
+        order = np.argsort(codes, axis=1, kind="stable")
+        return cls(order.astype(np.int32), np.take_along_axis(codes, order, axis=1), depth)
 
     def candidates(self, codes: np.ndarray, wanted: int) -> np.ndarray:
         """Rows met by one query's strings, ascending until ``wanted`` of them are met."""
-        met = np.empty(0, np.int64)
+        met = np.empty(0, np.int32)
         for level in range(self.depth, -1, -1):
             free = np.uint64(16 * (self.depth - level))
             ranges = []
@@ -93,17 +98,23 @@ def nearest_vectors(table: DataFrame, queries: DataFrame, k: int = 10, key: str
     Vectors that are NULL, zero, or hold NULL or non-finite numbers take no part,
     nor do queries of another length than a vector's.
 
-    The table is dealt at random into shards with a forest each.  Queries visit
-    every shard in blocks of at most ``QUERY_BLOCK_BYTES``, and only a shard's
-    best ``k`` rows leave it.  Of rows with equal vectors only the ``k + 1``
+    The table is dealt at random into shards.  Each shard's forest is grown once and
+    stored under the shared checkpoint folder.  Queries visit every forest where it is
+    read, in blocks of at most ``QUERY_BLOCK_BYTES``, and only a shard's best ``k`` rows
+    leave it.  Repeated rows count once.  Of rows with equal vectors only the ``k + 1``
     smallest ids can be an answer, so the others are left out before indexing.
     """
     spark = table.sparkSession
-    rows = usable_vectors(table, key, vector)
+    rows = usable_vectors(table, key, vector).dropDuplicates(["vec_id", "vector"])
     copies = Window.partitionBy("vector").orderBy("vec_id")
     rows = rows.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
     shards = max(1, -(-table.count() // rows_per_shard))
     rows = rows.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
+    folder = work_root(spark, "forests")
+    forests = rows.select("shard", "vec_id", "vector").groupBy("shard").applyInPandas(_grow(trees, depth, seed), FOREST)
+    forests.write.parquet(folder)
+    forests = spark.read.parquet(folder)
+
     asked = usable_vectors(queries, key, vector).dropDuplicates(["vec_id"])
     size = asked.agg(F.sum(F.size("vector") * 8 + 8)).first()[0] or 0
     blocks = -(-size // QUERY_BLOCK_BYTES)
@@ -111,8 +122,8 @@ def nearest_vectors(table: DataFrame, queries: DataFrame, k: int = 10, key: str
     for block in range(blocks):
         part = asked.where(F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(blocks)) == block).toPandas()
         sent = spark.sparkContext.broadcast((part["vec_id"].to_numpy(np.int64), part["vector"].tolist()))
-        search = _shard_search(sent, k, trees, depth, wanted, seed)
-        found.append(rows.groupBy("shard").applyInPandas(search, "query_id long, vec_id long, score double"))
+        search = _search(sent, k, trees, depth, wanted, seed)
+        found.append(forests.mapInPandas(search, "query_id long, vec_id long, score double"))
     if not found:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy("score", "vec_id")
@@ -124,39 +135,49 @@ def nearest_vectors(table: DataFrame, queries: DataFrame, k: int = 10, key: str
     )
 
 
-def _shard_search(sent: Broadcast, *settings: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """The search of one shard for one block of queries."""
-
-    def search(shard: pd.DataFrame) -> pd.DataFrame:
-        return _search_shard(shard, *sent.value, *settings)
+def _grow(trees: int, depth: int, seed: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Forests of one shard, one for each length of vectors."""
+
+    def grow(shard: pd.DataFrame) -> pd.DataFrame:
+        grown = []
+        for size, rows in shard.groupby(shard["vector"].map(len)):
+            rows = rows.sort_values("vec_id")
+            vectors = np.stack(rows["vector"].to_numpy())
+            forest = PrefixForest.grow(vectors, trees, depth, seed)
+            parts = (rows["vec_id"].to_numpy(np.int64), vectors, forest.order, forest.sorted)
+            grown.append((size, *(x.tobytes() for x in parts)))
+        return pd.DataFrame(grown, columns=["size", "ids", "vectors", "ordered", "strings"])
+
+    return grow
+
+
+def _search(sent: Broadcast, k: int, trees: int, depth: int, wanted: int,
+            seed: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """The best ``k`` rows of each forest for every query of one block."""
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        query_ids, query_vectors = sent.value
+        lengths = np.array([len(x) for x in query_vectors])
+        for stored in (row for batch in batches for row in batch.itertuples()):
+            fitting = np.flatnonzero(lengths == stored.size)
+            if not len(fitting):
+                continue
+            ids = np.frombuffer(stored.ids, np.int64)
+            vectors = np.frombuffer(stored.vectors).reshape(len(ids), -1)
+            forest = PrefixForest(np.frombuffer(stored.ordered, np.int32).reshape(trees, -1),
+                                  np.frombuffer(stored.strings, np.uint64).reshape(trees, -1), depth)
+            asked = np.stack([query_vectors[i] for i in fitting])
+            codes = hash_strings(asked, trees, depth, seed)
+            for at, i in enumerate(fitting):
+                met = forest.candidates(codes[:, at], wanted)
+                met = met[ids[met] != query_ids[i]]
+                distance = np.sqrt(((vectors[met] - asked[at]) ** 2).sum(axis=1))
+                best = np.lexsort((ids[met], distance))[:k]
+                yield pd.DataFrame({"query_id": query_ids[i], "vec_id": ids[met[best]], "score": distance[best]})
 
     return search
 
 
-def _search_shard(shard: pd.DataFrame, query_ids: np.ndarray, query_vectors: list, k: int, trees: int,
-                  depth: int, wanted: int, seed: int) -> pd.DataFrame:
-    """The best ``k`` rows of one shard for every query."""
-    found = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype(
-        {"query_id": "int64", "vec_id": "int64", "score": "float64"})]
-    lengths = np.array([len(x) for x in query_vectors])
-    for size, rows in shard.groupby(shard["vector"].map(len)):
-        fitting = np.flatnonzero(lengths == size)
-        if not len(fitting):
-            continue
-        rows = rows.sort_values("vec_id")
-        ids, vectors = rows["vec_id"].to_numpy(), np.stack(rows["vector"].to_numpy())
-        forest = PrefixForest(vectors, trees, depth, seed)
-        asked = np.stack([query_vectors[i] for i in fitting])
-        codes = forest.strings(asked)
-        for at, i in enumerate(fitting):
-            met = forest.candidates(codes[:, at], wanted)
-            met = met[ids[met] != query_ids[i]]
-            distance = np.sqrt(((vectors[met] - asked[at]) ** 2).sum(axis=1))
-            best = np.lexsort((ids[met], distance))[:k]
-            found.append(pd.DataFrame({"query_id": query_ids[i], "vec_id": ids[met[best]], "score": distance[best]}))
-    return pd.concat(found, ignore_index=True)
-
-
 def brute_force_neighbours(table: list[tuple[int, list[float]]], query: int, k: int) -> list[tuple[int, float]]:
     """Exact answer for one row of a small table, to measure recall against."""
     at = dict(table)
