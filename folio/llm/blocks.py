@@ -33,10 +33,8 @@ Keys = tuple[np.ndarray, np.ndarray]
 def pack_blocks(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``(block, bytes, rows)`` with all columns of ``documents`` compressed in ``rows``.
 
-    Blocks are stored in the checkpoint folder, dealt by ``block``: they are joined
-    with the answers to their questions without being moved again.  Spark remembers
-    how a checkpoint is dealt only if its plan was fixed beforehand, so adaptive
-    planning is off for this one step.
+    Blocks are stored dealt by ``block``: they are joined with the answers to their
+    questions without being moved again.
     """
     spark = documents.sparkSession
     checkpoint_root(spark)
@@ -65,12 +63,21 @@ def pack_blocks(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
         if held:
             yield packed()
 
-    blocks = documents.mapInArrow(run, "block long, bytes long, rows binary")
+    return store_dealt(documents.mapInArrow(run, "block long, bytes long, rows binary"), "block")
+
+
+def store_dealt(rows: DataFrame, column: str) -> DataFrame:
+    """``rows`` stored in the checkpoint folder, dealt by ``column`` for later grouping and joins.
+
+    Spark remembers how a checkpoint is dealt only if its plan was fixed beforehand, so
+    adaptive planning is off for this one step.
+    """
+    spark = rows.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     adaptive = spark.conf.get("spark.sql.adaptive.enabled")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        return blocks.repartition(parts, "block").checkpoint()
+        return rows.repartition(parts, column).checkpoint()
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
 

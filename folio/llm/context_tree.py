@@ -33,6 +33,7 @@ from folio.llm.blocks import (
     received,
     replies,
     send_keys,
+    store_dealt,
     unpack,
     unpack_keys,
 )
@@ -293,7 +294,7 @@ def score_texts(documents: DataFrame, learn: Column, depth: int = 4, key: str =
     sums = tokens.where(F.col("block").isNull()).select("values").toLocalIterator()
     train_tokens, distinct = (int(x) for x in sum((np.frombuffer(r["values"], np.int64) for r in sums), np.zeros(2, np.int64)))
 
-    sent = send_keys(blocks, _run_counts(depth), ranges)
+    sent = store_dealt(send_keys(blocks, _run_counts(depth), ranges), "range")  # counted below, and answered later
     counted = sent.groupBy("range").applyInArrow(_sum_runs(depth), "shared int, run long, n long")
     blobs = "runs binary, mixed binary, decision binary, zeros binary, ones binary, weighted binary"
     trees = counted.groupBy("shared").applyInArrow(_trees_of(depth), f"last int, {blobs}").checkpoint()
