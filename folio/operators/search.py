@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from folio.functions.text import lower_text, strip_white_space, tokens
+from folio.sources.store import checkpoint_root
 
 
 class UnknownBook(ValueError):
@@ -380,6 +381,41 @@ def _deletion_variants(words: DataFrame, col: str, max_edits: int) -> DataFrame:
     return out
 
 
+# Longest words compared by their deletion variants, whose number grows with the square of
+# the length; longer ones are compared by their segments, always ``max_distance + 1``.
+VARIANT_LENGTH = 12
+
+
+def _segment_start(part: F.Column, length: F.Column, parts: int) -> F.Column:
+    return F.floor(part * length / F.lit(parts)).cast("int")
+
+
+def _near_by_segment(queries: DataFrame, words: DataFrame, max_edits: int) -> DataFrame:
+    """Pairs ``(query, word)`` that share a segment of the word at nearly the same place.
+
+    ``max_edits`` edits leave one of a word's ``max_edits + 1`` segments unchanged and
+    shift it by at most ``max_edits`` places, so no pair within that distance is missed.
+    A query gives the same number of rows whatever its length.
+    """
+    parts, edits = max_edits + 1, F.lit(max_edits)
+    begin = _segment_start(F.col("part"), F.col("length"), parts)
+    width = _segment_start(F.col("part") + 1, F.col("length"), parts) - begin
+    numbered = F.explode(F.sequence(F.lit(0), edits)).alias("part")
+    segments = words.select("word", F.length("word").alias("length"), numbered).select(
+        "word", "length", "part", F.substring(F.col("word"), begin + 1, width).alias("segment")
+    )
+    n = F.length("query")
+    asked = (
+        queries.select("query", F.explode(F.sequence(n - edits, n + edits)).alias("length"))
+        .where(F.col("length") > VARIANT_LENGTH)
+        .select("query", "length", numbered)
+        .select("*", F.explode(F.sequence(-edits, edits)).alias("shift"))
+        .where((begin + F.col("shift") >= 0) & (begin + F.col("shift") + width <= n))
+        .select("query", "length", "part", F.substring(F.col("query"), begin + F.col("shift") + 1, width).alias("segment"))
+    )
+    return asked.join(segments, ["length", "part", "segment"]).select("query", "word")
+
+
 def fuzzy_word_suggestions(
     requests: DataFrame, index: DataFrame, max_distance: int = 2, per_query: int = 3
 ) -> DataFrame:
@@ -392,7 +428,8 @@ def fuzzy_word_suggestions(
     (descending), then the word.  Returns ``(query, rank, suggestion, distance,
     books)``.
     """
-    vocab = index.groupBy("word").agg(F.count_distinct("book_id").alias("books"))
+    checkpoint_root(index.sparkSession)
+    vocab = index.groupBy("word").agg(F.count_distinct("book_id").alias("books")).checkpoint()  # read five times below
     queries = (
         requests.where((F.col("kind") == "word") & F.col("word").isNotNull())
         .select(strip_white_space(lower_text("word")).alias("query"))
@@ -409,15 +446,17 @@ def fuzzy_word_suggestions(
     candidates = vocab.select("word").where(
         (F.length("word") >= lo - max_distance) & (F.length("word") <= hi + max_distance)
     )
-    qv = _deletion_variants(queries, "query", max_distance)
-    wv = _deletion_variants(candidates, "word", max_distance)
+    short = F.length("word") <= VARIANT_LENGTH
+    qv = _deletion_variants(queries.where(F.length("query") <= VARIANT_LENGTH + max_distance), "query", max_distance)
+    wv = _deletion_variants(candidates.where(short), "word", max_distance)
     pairs = (
         qv.join(wv, "variant")
         .where(F.abs(F.length("query") - F.length("word")) <= max_distance)
         .select("query", "word")
+        .unionByName(_near_by_segment(queries, candidates.where(~short), max_distance))
         .distinct()
-        .withColumn("distance", F.levenshtein("query", "word"))
-        .where(F.col("distance") <= max_distance)
+        .withColumn("distance", F.levenshtein("query", "word", max_distance))
+        .where(F.col("distance") >= 0)
         .join(vocab, "word")
     )
     best = Window.partitionBy("query")

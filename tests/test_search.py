@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -172,6 +173,29 @@ def test_fuzzy_suggestions_match_brute_force(spark, index):
     assert got == sorted(want)
 
 
+def test_fuzzy_suggestions_for_long_words_match_brute_force(spark):
+    random = np.random.default_rng(6)
+    letters = list("abcé")
+    words = {"".join(random.choice(letters, n)) for n in random.integers(5, 19, 400)}
+    typed = set()
+    for word in sorted(words):
+        marks = list(word)
+        for _ in range(random.integers(1, 4)):
+            at = int(random.integers(len(marks)))
+            marks[at : at + int(random.integers(2))] = random.choice(["", "a", "é"])
+        typed.add("".join(marks))
+    table = spark.createDataFrame([("1", w, 1) for w in words], "book_id string, word string, count bigint")
+    asked = spark.createDataFrame([("word", w) for w in [*typed, "ab" * 2500]], "kind string, word string")
+    found = search.fuzzy_word_suggestions(asked, table, per_query=1000).collect()
+    wanted = set()
+    for query in typed - words - {""}:
+        near = [(levenshtein(query, w), w) for w in words if abs(len(w) - len(query)) <= 2]
+        best = min((d for d, _ in near), default=3)
+        wanted |= {(query, w, d) for d, w in near if d == best <= 2}
+    assert {(r["query"], r["suggestion"], r["distance"]) for r in found} == wanted
+    assert len(found) == len(wanted) > 300
+
+
 def test_sql_view_searches(spark, index):
     view = search.register_index(index, "test_word_counts")
     assert rows(search.sql_search_word(spark, view, "FISH", 2)) == [("1", "fish", 3), ("10", "fish", 2)]

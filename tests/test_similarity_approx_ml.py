@@ -62,6 +62,17 @@ def test_minhash_pairs_meet_their_bounds(spark):
         assert exact[pair][1] >= 0.6 and abs(exact[pair][1] - j) <= 0.1
 
 
+def test_many_identical_books_are_compared_as_one(spark):
+    text = [f"w{i}" for i in range(20)]
+    sets = {f"{i}": text for i in range(1500)} | {"near": [*text[1:], "x"], "far": ["y", "z"]}
+    family = rows(similarity.similar_book_components(_index(spark, sets)))
+    assert sorted(family) == sorted((b, "0", 1501) for b in sets if b != "far")
+    few = {b: words for b, words in sets.items() if len(b) < 2 or not b.isdigit()}
+    wanted = _brute_force_pairs(few, 0.8)
+    assert {(a, b): (s, j) for a, b, s, j in rows(similarity.similar_books(_index(spark, few)))} == wanted
+    assert {(a, b) for a, b, _ in rows(similarity.minhash_similar_books(_index(spark, few)))} == set(wanted)
+
+
 def test_components_and_editions(spark):
     index = _index(spark, SETS)
     comps = sorted(rows(similarity.similar_book_components(index, 0.8)))
