@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import os
+import random
 from collections import Counter, defaultdict
 
 import duckdb
@@ -51,6 +52,19 @@ def test_similar_books_equal_brute_force(spark):
         assert got == want, t
 
 
+def test_books_of_one_vocabulary_are_mostly_told_apart_by_their_sketches(spark):
+    # Made-up books that draw on the same 600 words, and a near copy of every tenth.
+    rng = random.Random(5)
+    sets = {f"{i:03}": rng.sample([f"w{j}" for j in range(600)], rng.randint(100, 240)) for i in range(200)}
+    sets |= {f"{b}-0": [*words[5:], "new"] for b, words in sets.items() if b.endswith("0")}
+    wanted = set(_brute_force_pairs(sets, 0.8))
+    sketches = similarity.book_sketches(_index(spark, sets).select("book_id", "word"))
+    for block in (2048, 16):
+        found = rows(similarity.near_pairs(sketches, 0.8, block))
+        assert wanted <= set(found) and len(found) == len(set(found)) <= 2 * len(wanted)
+    assert {(a, b) for a, b, *_ in rows(similarity.similar_books(_index(spark, sets)))} == wanted
+
+
 def test_minhash_pairs_meet_their_bounds(spark):
     index = _index(spark, SETS)
     exact = _brute_force_pairs(SETS, 0.0)
