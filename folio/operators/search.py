@@ -253,13 +253,34 @@ def unanswered_search_requests(requests: DataFrame, index: DataFrame) -> DataFra
 
 
 def book_result_exposure(requests: DataFrame, index: DataFrame) -> DataFrame:
-    """How often each book appears in the answers to logged word searches."""
-    answers = answer_search_requests(requests, index).where(F.col("kind") == "word")
-    return answers.groupBy("book_id").agg(
-        F.count(F.lit(1)).alias("appearances"),
-        F.count(F.when(F.col("rank") == 1, 1)).alias("top_hits"),
-        F.count_distinct("request_id").alias("requests"),
-        F.count_distinct("word").alias("words"),
+    """How often each book appears in the answers to logged word searches.
+
+    Answers are counted, not written out: a book at rank r of a word's list is in the
+    answer of every request for that word with a result size of r or more.
+    """
+    size = F.coalesce(F.col("max_rows"), F.lit(10))
+    asked = (
+        _distinct_requests(requests)
+        .where((F.col("kind") == "word") & F.col("word").isNotNull() & (size > 0))
+        .groupBy(lower_text("word").alias("word"), size.alias("rank"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    kmax = asked.agg(F.max("rank")).first()[0] or 0
+    lists = top_books_per_word(index, asked.select("word"), kmax).select("word", "rank", "book_id")
+    reaching = Window.partitionBy("word").orderBy(F.desc("rank")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    shown = (
+        lists.unionByName(asked, allowMissingColumns=True)
+        .withColumn("requests", F.sum("n").over(reaching))
+        .where(F.col("n").isNull() & (F.col("requests") > 0))
+    )
+    # A book that a list names twice counts once among the requests and words.
+    per_word = shown.groupBy("word", "book_id").agg(
+        F.sum("requests").alias("appearances"),
+        F.sum(F.when(F.col("rank") == 1, F.col("requests")).otherwise(0)).alias("top_hits"),
+        F.max("requests").alias("requests"),
+    )
+    return per_word.groupBy("book_id").agg(
+        *[F.sum(c).alias(c) for c in ("appearances", "top_hits", "requests")], F.count(F.lit(1)).alias("words")
     )
 
 

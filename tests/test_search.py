@@ -232,3 +232,24 @@ def test_hours_and_delays_ignore_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert (str(hour), delay) == ("2026-03-29 02:00:00", 4200.25)
+
+
+def test_exposure_counts_answers_without_writing_them_out(spark):
+    # Made up: a million searches for one word of a thousand books would give a billion answer rows.
+    books = spark.range(1000).selectExpr("lpad(id, 4, '0') AS book_id", "'sea' AS word", "2000 - id AS count")
+    asked = spark.range(1_000_000).selectExpr(
+        "id AS request_id", "'word' AS kind", "'Sea' AS word", "string(NULL) AS book_id", "if(id < 10, 1, 1000) AS max_rows"
+    )
+    found = {b: tuple(r) for b, *r in rows(search.book_result_exposure(asked, books))}
+    assert len(found) == 1000
+    assert found["0000"] == (1_000_000, 1_000_000, 1_000_000, 1)
+    assert found["0001"] == found["0999"] == (999_990, 0, 999_990, 1)
+
+
+def test_answers_of_every_size_are_the_first_rows_of_their_list(spark):
+    books = spark.range(40).selectExpr("lpad(id, 2, '0') AS book_id", "'sea' AS word", "100 - id AS count")
+    asked = spark.range(-1, 50).selectExpr(
+        "id AS request_id", "'word' AS kind", "'sea' AS word", "string(NULL) AS book_id", "int(id) AS max_rows"
+    )
+    found = sorted((r, rank, b) for r, _, rank, b, _, _ in rows(search.answer_search_requests(asked, books)))
+    assert found == [(k, i + 1, f"{i:02}") for k in range(1, 50) for i in range(min(k, 40))]
