@@ -187,34 +187,26 @@ def answer_search_requests(requests: DataFrame, index: DataFrame) -> DataFrame:
     # scalar, and it lets Spark cut each list per map task before the shuffle.
     kmax = reqs.agg(F.max("k")).first()[0] or 0
 
-    words = word_reqs.select(F.col("qword").alias("word"))
-    word_lists = top_books_per_word(index, words, kmax)
-    word_answers = word_reqs.join(
-        word_lists,
-        (word_reqs["qword"] == word_lists["word"]) & (word_lists["rank"] <= word_reqs["k"]),
-    ).select(
-        "request_id",
-        "kind",
-        "rank",
-        word_lists["book_id"].alias("book_id"),
-        word_lists["word"].alias("word"),
-        "count",
+    word_lists = top_books_per_word(index, word_reqs.select(F.col("qword").alias("word")), kmax)
+    book_lists = top_words_per_book(index, kmax, books=book_reqs.select(F.col("qbook").alias("book_id")))
+    return _first_rows(word_reqs, word_lists, "qword", "word").unionByName(
+        _first_rows(book_reqs, book_lists, "qbook", "book_id")
     )
 
-    books = book_reqs.select(F.col("qbook").alias("book_id"))
-    book_lists = top_words_per_book(index, kmax, books=books)
-    book_answers = book_reqs.join(
-        book_lists,
-        (book_reqs["qbook"] == book_lists["book_id"]) & (book_lists["rank"] <= book_reqs["k"]),
-    ).select(
-        "request_id",
-        "kind",
-        "rank",
-        book_lists["book_id"].alias("book_id"),
-        book_lists["word"].alias("word"),
-        "count",
+
+def _first_rows(reqs: DataFrame, lists: DataFrame, asked: str, key: str) -> DataFrame:
+    """The first ``k`` rows of its list for every request.
+
+    Lists are cut at ranks 2, 4, 8 and so on, and a request meets only the parts that
+    ``k`` reaches, so a short answer never passes over a long list.
+    """
+    part = lambda c: F.floor(F.log2(c)).cast("int")
+    parts = reqs.select("request_id", "kind", "k", F.col(asked).alias(key), F.explode(F.sequence(F.lit(0), part("k"))).alias("part"))
+    return (
+        parts.join(lists.withColumn("part", part("rank")), [key, "part"])
+        .where(F.col("rank") <= F.col("k"))
+        .select("request_id", "kind", "rank", "book_id", "word", "count")
     )
-    return word_answers.unionByName(book_answers)
 
 
 def unanswered_search_requests(requests: DataFrame, index: DataFrame) -> DataFrame:
