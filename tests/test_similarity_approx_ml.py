@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from conftest import rows
 from folio.operators import approx, ml, similarity
+from folio.sources.store import checkpoint_root
 from folio.sources.tables import read_book_texts, read_search_requests, read_word_counts, table_path
 
 
@@ -65,6 +67,14 @@ def test_books_of_one_vocabulary_are_mostly_told_apart_by_their_sketches(spark):
     assert {(a, b) for a, b, *_ in rows(similarity.similar_books(_index(spark, sets)))} == wanted
 
 
+def test_similar_books_store_sketches_and_not_words(spark):
+    index = _index(spark, {f"{i:03}": [f"w{i * 7 + j}" for j in range(1000)] for i in range(100)})
+    stored = lambda: sum(f.stat().st_size for f in Path(checkpoint_root(spark)).rglob("part-*"))
+    before = stored()
+    assert similarity.similar_books(index).count() == len(_brute_force_pairs({f"{i:03}": range(i * 7, i * 7 + 1000) for i in range(100)}, 0.8))
+    assert stored() - before < 1_000_000  # for 100,000 words of books
+
+
 def test_minhash_pairs_meet_their_bounds(spark):
     index = _index(spark, SETS)
     exact = _brute_force_pairs(SETS, 0.0)
