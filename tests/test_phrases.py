@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 from conftest import rows
 
 from folio.operators import phrases, relevance, search
 from folio.plans import queries as q
+from folio.sources.store import checkpoint_root
 from folio.sources.tables import SCHEMAS, read_table, table_path
 
 TOKEN = re.compile(r"[^\W]+")
@@ -63,6 +66,16 @@ def test_a_planted_phrase_leads(spark):
     assert [(r[0], r[2]) for r in found] == [("quite by chance then", 48)]
 
 
+def test_phrases_are_counted_where_the_texts_are(spark):
+    # Made-up books of 40 common words: each place begins phrases of common parts.
+    draw = random.Random(3)
+    texts = [(str(b), " ".join(f"w{draw.randrange(40)}" for _ in range(10_000))) for b in range(20)]
+    stored = lambda: sum(f.stat().st_size for f in (Path(checkpoint_root(spark)) / "folio" / "phrases").rglob("part-*"))
+    before = stored()
+    phrases.set_phrases(spark.createDataFrame(texts, "book_id string, content string")).count()
+    assert stored() - before < 1_000_000
+
+
 def test_snippets_match_a_plain_pass(spark, folder):
     texts = [(r["book_id"], (r["content"] or "").lower()) for r in table(spark, folder, "book_texts")]
     asked = {r["word"].lower() for r in table(spark, folder, "search_requests") if r["kind"] == "word" and r["word"] is not None}
