@@ -97,6 +97,16 @@ def test_many_identical_books_are_compared_as_one(spark):
     assert {(a, b) for a, b, _ in rows(similarity.minhash_similar_books(_index(spark, few)))} == set(wanted)
 
 
+def test_book_vectors_are_stored_for_training(spark):
+    index = _index(spark, {"a": ["x", "y", "z"], "b": ["x"]}).union(_index(spark, {"a": ["x"]}))
+    places = ml.used_places(index)
+    at = {r["word"]: r["idx"] for r in places.collect()}
+    vectors = ml.book_vectors(index, places)
+    assert vectors.inputFiles()
+    found = {r["book_id"]: dict(zip(r["features"].indices.tolist(), r["features"].values.tolist())) for r in vectors.collect()}
+    assert found == {"a": {at["x"]: 2.0, at["y"]: 2.0, at["z"]: 3.0}, "b": {at["x"]: 1.0}}
+
+
 def test_components_and_editions(spark):
     index = _index(spark, SETS)
     comps = sorted(rows(similarity.similar_book_components(index, 0.8)))
