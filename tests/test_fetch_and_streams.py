@@ -121,3 +121,14 @@ def test_compaction_keeps_the_result(spark, scratch):
     assert Counter(rows(jobs.read_index(spark, out))) == want
     jobs.compact(spark, out, "index")
     assert Counter(rows(jobs.read_index(spark, out))) == want
+
+
+def test_word_counts_of_a_batch_do_not_keep_its_texts(spark, scratch, monkeypatch):
+    texts = spark.createDataFrame([("1", "u", "a b a")], BOOK_TEXTS_SCHEMA)
+    texts.coalesce(1).write.parquet(f"{scratch}/in")
+    kept = []
+    count = jobs.build_word_index
+    monkeypatch.setattr(jobs, "build_word_index", lambda batch: kept.append(batch.is_cached) or count(batch))
+    jobs.start_build_index(jobs.stream_table(spark, f"{scratch}/in", BOOK_TEXTS_SCHEMA), f"{scratch}/out", f"{scratch}/c").awaitTermination()
+    assert kept == [False]
+    assert sorted(rows(jobs.read_index(spark, f"{scratch}/out"))) == [("1", "a", 2), ("1", "b", 1)]
