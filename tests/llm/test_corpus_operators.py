@@ -8,6 +8,7 @@ import re
 import zlib
 from collections import Counter
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -372,6 +373,33 @@ def test_quality_rejects_what_lies_just_beyond_trusted_text(spark):
     assert rejected == set(range(400, 420))
 
 
+def test_quality_learns_from_every_trusted_document(spark):
+    random = np.random.default_rng(8)
+    texts = [" ".join(random.choice(["a", "b", "c", "d", "e", "f", "g"], 12)) for _ in range(60)] + [None, "", "a new b"]
+    table = spark.createDataFrame([(i, i < 50, t) for i, t in enumerate(texts)], "row long, trusted boolean, text string")
+    got = {r["row"]: r for r in quality.surprise(table, quality.count_pairs(table.where("trusted").select("text"))).collect()}
+
+    def discounts(counts: Counter) -> list[float]:
+        n = [sum(c == i for c in counts.values()) for i in range(5)]
+        y = n[1] / (n[1] + 2 * n[2]) if n[1] and n[2] else None
+        return [0, *(0.5 if y is None or not n[i] else min(max(i - (i + 1) * y * n[i + 1] / n[i], 0), i) for i in (1, 2, 3))]
+
+    lines = [["", *(t or "").split()] for t in texts]
+    pairs = Counter(p for line in lines[:50] for p in pairwise(line))
+    kinds, total = Counter(b for _, b in pairs), Counter(a for line in lines[:50] for a in line[:-1])
+    high, low = discounts(pairs), discounts(kinds)
+    unknown = sum(low[min(k, 3)] for k in kinds.values()) / len(pairs) / (len(kinds) + 1)
+    assert len(got) == len(texts)
+    for i, line in enumerate(lines):
+        own, expected = Counter(pairwise(line)) if i < 50 else Counter(), 0.0
+        for a, b in pairwise(line):
+            times = pairs[a, b] - own[a, b]
+            left = sum(high[min(n, 3)] for (x, _), n in pairs.items() if x == a) / total[a] if total[a] else 1
+            share = (kinds[b] - low[min(kinds[b], 3)]) / len(pairs) + unknown
+            expected -= math.log((times - high[min(times, 3)]) / max(total[a], 1) + left * share)
+        assert got[i]["words"] == len(line) - 1 and got[i]["surprise"] == pytest.approx(expected, rel=1e-4)
+
+
 def test_licence_expressions():
     evaluate = licenses.evaluate_expression
     assert evaluate("Apache-2.0 OR GPL-3.0-only */") == ({"apache", "gpl"}, 0.9)
