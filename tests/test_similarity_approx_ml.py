@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -194,6 +195,20 @@ def _two_topic_index(spark):
     return spark.createDataFrame(data, "book_id string, word string, count bigint")
 
 
+def test_topics_of_a_long_book_settle_in_few_steps(monkeypatch):
+    rng = np.random.default_rng(1)
+    # Topics that hardly differ: plain steps creep for thousands of rounds here.
+    words, counts = rng.gamma(100, 0.01, (3000, 8)), rng.integers(1, 500, 3000).astype(float)
+    prior, steps, logs = np.full(8, 1 / 8), [], ml._expected_logs
+    monkeypatch.setattr(ml, "_expected_logs", lambda w: steps.append(1) or logs(w))
+    (weights,) = ml.topic_weights([words], [counts], prior)
+    assert len(steps) < 300
+    shares = np.exp(logs(weights))
+    again = prior + shares * ((counts / (words @ shares)) @ words)
+    assert np.abs(again - weights).mean() < 1e-3
+    assert abs(weights.sum() - prior.sum() - counts.sum()) < 1e-3
+
+
 def test_kmeans_and_topics_separate_planted_groups(spark):
     index = _two_topic_index(spark)
     clusters = dict(rows(ml.book_kmeans_clusters(index, k=2, slots=4096)))
