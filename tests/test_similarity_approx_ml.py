@@ -11,6 +11,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pytest
+from pyspark.ml.clustering import LDA
 from pyspark.sql import functions as F
 
 from conftest import rows
@@ -209,6 +210,18 @@ def test_topics_of_a_long_book_settle_in_few_steps(monkeypatch):
     assert abs(weights.sum() - prior.sum() - counts.sum()) < 1e-3
 
 
+def test_topic_mixtures_are_those_of_spark_ml_for_the_same_topics(spark):
+    index = _two_topic_index(spark)
+    vectors = ml.book_vectors(index, ml.used_places(index, 4096), 4096)
+    model = LDA(k=2, maxIter=30, seed=7, subsamplingRate=1.0).fit(vectors)
+    odds = np.exp(ml._expected_logs(model.topicsMatrix().toArray().T).T)
+    prior = np.array(model.estimatedDocConcentration())
+    books = model.transform(vectors).collect()
+    found = ml.topic_weights([odds[b.features.indices] for b in books], [b.features.values for b in books], prior)
+    expected = np.array([b.topicDistribution for b in books])
+    assert np.abs(found / found.sum(axis=1, keepdims=True) - expected).max() < 0.01
+
+
 def test_kmeans_and_topics_separate_planted_groups(spark):
     index = _two_topic_index(spark)
     clusters = dict(rows(ml.book_kmeans_clusters(index, k=2, slots=4096)))
