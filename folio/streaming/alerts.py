@@ -1,80 +1,95 @@
 """Alerts for archives that no attempt could download in time.
 
-Every url has its own state and a timer.  The timer starts with the first attempt and
-rings when the stream's clock, the latest download time read so far, has passed it, even
-if the url itself gets no further row.  State and timers lie in the checkpoint.
+Every batch first adds its attempts, without their bodies, to a changelog.  The stream's
+clock is the latest download time in that log; each url whose time is up by this clock and
+that has no alert yet is then judged by its logged attempts, even if the url itself gets no
+further row.  Open cases thus lie in the log, and a restart finds them there.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from folio.functions import ship_with_tasks
 from folio.operators.archives import archive_readability
-from folio.operators.history import clock_micros
-
-ship_with_tasks(sys.modules[__name__])
+from folio.streaming.changelog import changelog_writer, read_changelog
 
 # How long after its first attempt an archive must have arrived.
 ALLOWED_MINUTES = 30
 
-ALERT_SCHEMA = "url string, first_at timestamp_ntz, due_at timestamp_ntz, attempts long, last_status int"
-# Microseconds of the first attempt; attempts until it is due; the last of them; whether the case is closed.
-_STATE = "first long, attempts long, last long, last_id long, last_status int, closed boolean"
-
-
-def _follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Count a url's attempts until it is due; one alert if none of them was usable."""
-    first, attempts, last, last_id, status, closed = state.get if state.exists else (None, 0, -1, -1, None, False)
-    rows = sorted((r for b in batches for r in b.itertuples(index=False)), key=lambda r: (r.at, r.fetch_id))
-    for row in rows:
-        at = int(row.at)
-        first = at if first is None else first
-        if closed or at > first + ALLOWED_MINUTES * 60_000_000:
-            continue
-        attempts, closed = attempts + 1, bool(row.usable)
-        if (at, row.fetch_id) >= (last, last_id):
-            last, last_id, status = at, int(row.fetch_id), None if pd.isna(row.status) else int(row.status)
-    due = first + ALLOWED_MINUTES * 60_000_000
-    rings = due // 1000
-    if not closed and (state.hasTimedOut or rings < state.getCurrentWatermarkMs()):
-        closed = True
-        alert = {"url": key[0], "first_at": pd.Timestamp(first, unit="us"), "due_at": pd.Timestamp(due, unit="us"),
-                 "attempts": attempts, "last_status": pd.array([status], "Int32")}
-        yield pd.DataFrame(alert, index=[0])
-    # A closed case is remembered, so that later attempts don't open a second one.
-    state.update((first, attempts, last, last_id, status, closed))
-    if not closed:
-        state.setTimeoutTimestamp(max(rings, state.getCurrentWatermarkMs() + 1))
+ATTEMPT_SCHEMA = T.StructType(
+    [
+        T.StructField("url", T.StringType()),
+        T.StructField("fetched_at", T.TimestampNTZType()),
+        T.StructField("fetch_id", T.LongType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("usable", T.BooleanType()),
+    ]
+)
+ALERT_SCHEMA = T.StructType(
+    [
+        T.StructField("url", T.StringType()),
+        T.StructField("first_at", T.TimestampNTZType()),
+        T.StructField("due_at", T.TimestampNTZType()),
+        T.StructField("attempts", T.LongType()),
+        T.StructField("last_status", T.IntegerType()),
+    ]
+)
+
+
+def overdue_archives(attempts: DataFrame) -> DataFrame:
+    """One row for every url whose time is up without a usable attempt."""
+    clock = attempts.agg(F.max("fetched_at").alias("clock"))
+    first = F.min("fetched_at").over(Window.partitionBy("url"))
+    due = F.col("first_at") + F.expr(f"INTERVAL {ALLOWED_MINUTES} MINUTES")
+    return (
+        attempts.withColumn("first_at", first)
+        .withColumn("due_at", due)
+        .where(F.col("fetched_at") <= F.col("due_at"))
+        .groupBy("url", "first_at", "due_at")
+        .agg(
+            F.count(F.lit(1)).alias("attempts"),
+            F.max(F.struct("fetched_at", "fetch_id", "status")).getField("status").alias("last_status"),
+            F.max("usable").alias("arrived"),
+        )
+        .where(~F.col("arrived"))
+        .join(F.broadcast(clock), F.col("due_at") < F.col("clock"))
+        .select(*ALERT_SCHEMA.names)
+    )
 
 
 def start_overdue_alerts(archives: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append one row to the Parquet table ``out`` for every url that is overdue.
+    """Append one row to the alerts at ``out`` for every url that is overdue.
 
     ``archives`` is a stream of download attempts in order of ``fetched_at``.  An archive
     is overdue if no attempt up to ``ALLOWED_MINUTES`` after its first one was usable.
-    Times are compared to the millisecond.  An alert stays when a usable copy comes later.
+    An alert stays when a usable copy comes later.
     """
-    micros = clock_micros("fetched_at")
-    checked = archive_readability(archives).select(
-        "url", micros.alias("at"), F.timestamp_micros(micros).alias("clock"), "fetch_id", "status", "usable"
-    )
-    alerts = checked.withWatermark("clock", "0 seconds").groupBy("url").applyInPandasWithState(
-        _follow, ALERT_SCHEMA, _STATE, "append", GroupStateTimeout.EventTimeTimeout
+    log = f"{out}/attempts"
+
+    def new_alerts(batch: DataFrame, batch_id: int) -> DataFrame:
+        spark = batch.sparkSession
+        raised = read_changelog(spark, out, ALERT_SCHEMA).select("url")
+        overdue = overdue_archives(read_changelog(spark, log, ATTEMPT_SCHEMA).drop("batch_id"))
+        return overdue.join(raised, overdue["url"].eqNullSafe(raised["url"]), "left_anti")
+
+    log_attempts = changelog_writer(
+        log, lambda batch, _: archive_readability(batch).select(*ATTEMPT_SCHEMA.names), keep=False
     )
+    raise_alerts = changelog_writer(out, new_alerts, keep=False)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        log_attempts(batch, batch_id)
+        raise_alerts(batch, batch_id)
+
     return (
-        alerts.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
-        .outputMode("append").trigger(**(trigger or {"availableNow": True})).start()
+        archives.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True})).start()
     )
 
 
 def read_overdue_alerts(spark: SparkSession, out: str) -> DataFrame:
     """All alerts raised so far."""
-    return spark.read.schema(ALERT_SCHEMA).parquet(out)
+    return read_changelog(spark, out, ALERT_SCHEMA).drop("batch_id")

@@ -37,3 +37,13 @@ def test_each_overdue_url_is_reported_once(spark, scratch):
     wanted = [alert("late", 0, 2, None), alert("silent", 2, 1, 404)]
     assert land(then, 10) == wanted
     assert land([(200, "other", 200, good)], 20) == [*wanted, alert("young", 70, 1, 404)]
+
+
+def test_time_is_up_a_microsecond_after_it_was_due(spark):
+    start = dt.datetime(2026, 3, 1, 8)
+    due = start + dt.timedelta(minutes=30)
+    # Made-up attempts.
+    attempts = [("late", start, 1, 404, False), ("other", due, 2, 200, True)]
+    judged = lambda more: rows(alerts.overdue_archives(spark.createDataFrame(attempts + more, alerts.ATTEMPT_SCHEMA)))
+    assert judged([]) == []
+    assert judged([("other", due + dt.timedelta(microseconds=1), 3, 200, True)]) == [("late", start, due, 1, 404)]
