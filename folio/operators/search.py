fuzzy_word_suggestions: compare longer words by pairs of segments

Symptom: suggesting words for typos shuffled about twelve times the size of the tables it read.
Evidence: every indexed word of up to 12 letters was sent once for each way to delete two letters, 37 rows for 8 letters; that stage wrote 364 MB of the 578 MB shuffled over 0.05 GB of tables.
Fix: words of more than 7 letters are cut into four segments and meet a search on any two of them, six rows a word; two edits always leave two segments as they are, so the suggestions are the same.
Effect: at 1 GB of input CPU 1189 -> 712 s, shuffle 6.84 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 7900 -> 3273 s, shuffle 55.42 -> 21.42 GB, spill 18.06 -> 0.00 GB, read 2.04 -> 2.04 GB, longest task 121 -> 25 s, peak JVM execution memory of a task 907 -> 738 MB; with hot keys, at 1 GB of input CPU 1211 -> 660 s, shuffle 6.84 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -14,6 +14,8 @@ results do not depend on partitioning.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -395,38 +397,52 @@ def _deletion_variants(words: DataFrame, col: str, max_edits: int) -> DataFrame:
 
 
 # Longest words compared by their deletion variants, whose number grows with the square of
-# the length; longer ones are compared by their segments, always ``max_distance + 1``.
-VARIANT_LENGTH = 12
+# the length; longer ones are compared by pairs of segments, always the same few.
+VARIANT_LENGTH = 7
 
 
-def _segment_start(part: F.Column, length: F.Column, parts: int) -> F.Column:
-    return F.floor(part * length / F.lit(parts)).cast("int")
+def _near_by_segments(queries: DataFrame, words: DataFrame, max_edits: int) -> DataFrame:
+    """Pairs ``(query, word)`` that share two segments of the word at nearly the same places.
 
+    A word is cut into ``max_edits + 2`` segments.  Each edit touches one of them, if an
+    insertion counts for the segment after it (at the end, for the last), so at least two
+    stay as they are and no pair within that distance is missed.  Edits around the two
+    shift them, by no more than ``max_edits`` in all.  Two segments are half of the word or
+    more, which few other words share, and their number does not grow with its length.
+    """
+    parts, edits = max_edits + 2, F.lit(max_edits)
+    pairs = F.inline(
+        F.array(*[F.struct(F.lit(a).alias("first"), F.lit(b).alias("second")) for a, b in combinations(range(parts), 2)])
+    )
+    begin = lambda part: F.floor(part * F.col("length") / F.lit(parts)).cast("int")
 
-def _near_by_segment(queries: DataFrame, words: DataFrame, max_edits: int) -> DataFrame:
-    """Pairs ``(query, word)`` that share a segment of the word at nearly the same place.
+    def segment(text: str, part: str, shift: F.Column) -> F.Column:
+        start = begin(F.col(part))
+        return F.substring(F.col(text), start + shift + 1, begin(F.col(part) + 1) - start)
 
-    ``max_edits`` edits leave one of a word's ``max_edits + 1`` segments unchanged and
-    shift it by at most ``max_edits`` places, so no pair within that distance is missed.
-    A query gives the same number of rows whatever its length.
-    """
-    parts, edits = max_edits + 1, F.lit(max_edits)
-    begin = _segment_start(F.col("part"), F.col("length"), parts)
-    width = _segment_start(F.col("part") + 1, F.col("length"), parts) - begin
-    numbered = F.explode(F.sequence(F.lit(0), edits)).alias("part")
-    segments = words.select("word", F.length("word").alias("length"), numbered).select(
-        "word", "length", "part", F.substring(F.col("word"), begin + 1, width).alias("segment")
+    def both(text: str, shift: F.Column, next_shift: F.Column) -> F.Column:
+        return F.concat(segment(text, "first", shift), segment(text, "second", next_shift)).alias("letters")
+
+    key = ["length", "first", "second"]
+    segments = words.select("word", F.length("word").alias("length"), pairs).select(
+        "word", *key, both("word", F.lit(0), F.lit(0))
     )
-    n = F.length("query")
+    n, shift, next_shift = F.length("query"), F.col("shift"), F.col("next_shift")
+    shifts = F.explode(F.sequence(-edits, edits))
+    last_shift = n - F.col("length")
     asked = (
         queries.select("query", F.explode(F.sequence(n - edits, n + edits)).alias("length"))
         .where(F.col("length") > VARIANT_LENGTH)
-        .select("query", "length", numbered)
-        .select("*", F.explode(F.sequence(-edits, edits)).alias("shift"))
-        .where((begin + F.col("shift") >= 0) & (begin + F.col("shift") + width <= n))
-        .select("query", "length", "part", F.substring(F.col("query"), begin + F.col("shift") + 1, width).alias("segment"))
+        .select("query", "length", pairs)
+        .select("*", shifts.alias("shift"))
+        .where((F.col("first") > 0) | (shift == 0))
+        .select("*", shifts.alias("next_shift"))
+        .where((F.col("second") > F.col("first") + 1) | (next_shift == shift))
+        .where((F.col("second") < parts - 1) | (next_shift == last_shift))
+        .where(F.abs(shift) + F.abs(next_shift - shift) + F.abs(last_shift - next_shift) <= edits)
+        .select("query", *key, both("query", shift, next_shift))
     )
-    return asked.join(segments, ["length", "part", "segment"]).select("query", "word")
+    return asked.join(segments, [*key, "letters"]).select("query", "word")
 
 
 def fuzzy_word_suggestions(
@@ -466,7 +482,7 @@ def fuzzy_word_suggestions(
         qv.join(wv, "variant")
         .where(F.abs(F.length("query") - F.length("word")) <= max_distance)
         .select("query", "word")
-        .unionByName(_near_by_segment(queries, candidates.where(~short), max_distance))
+        .unionByName(_near_by_segments(queries, candidates.where(~short), max_distance))
         .distinct()
         .withColumn("distance", F.levenshtein("query", "word", max_distance))
         .where(F.col("distance") >= 0)

@@ -196,6 +196,30 @@ def test_fuzzy_suggestions_for_long_words_match_brute_force(spark):
     assert len(found) == len(wanted) > 300
 
 
+def test_fuzzy_suggestions_expand_only_short_words(spark, monkeypatch):
+    # Odd rows made up for the test: repeated index rows, NULL words, empty searches.
+    table = spark.createDataFrame(
+        [("1", "lanterns", 2), ("1", "lanterns", 2), ("2", "lanterns", 1), ("1", "landers", 1), ("1", None, 1), ("3", "", 1)],
+        "book_id string, word string, count bigint",
+    )
+    asked = spark.createDataFrame([("word", w) for w in ["lantersn", "lanter", None, "", "  "]], "kind string, word string")
+    expanded, expand = [], search._deletion_variants
+
+    def recorded(words, col, max_edits):
+        expanded.extend(r[0] for r in words.select(col).collect() if col == "word")
+        return expand(words, col, max_edits)
+
+    monkeypatch.setattr(search, "_deletion_variants", recorded)
+    assert sorted(rows(search.fuzzy_word_suggestions(asked, table))) == [
+        ("lanter", 1, "lanterns", 2, 2),
+        ("lanter", 2, "landers", 2, 1),
+        ("lantersn", 1, "lanterns", 2, 2),
+        ("lantersn", 2, "landers", 2, 1),
+    ]
+    # Eight letters have 37 deletion variants, but six pairs of segments.
+    assert expanded == ["landers"]
+
+
 def test_sql_view_searches(spark, index):
     view = search.register_index(index, "test_word_counts")
     assert rows(search.sql_search_word(spark, view, "FISH", 2)) == [("1", "fish", 3), ("10", "fish", 2)]
